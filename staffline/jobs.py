@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffline import config
 from staffline.plans import headcount as hc
 from staffline.plans import refresh as rf
+from staffline.plans.compensation import Statement
 from staffline.session import new_run_dir
 from staffline.sources.tables import hr_tables
 
@@ -148,3 +149,147 @@ def refresh_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
     store = rf.HeadcountStore(spark, new_run_dir(spark, "headcount"))
     return rf.refresh_headcount(store, t.headcount_rows, t.ledger_periods, t.position_statuses,
                                 config.REFRESH_NOW)
+
+
+# --------------------------------------------------------------------------
+# Compensation statement, at the standard statement date
+# --------------------------------------------------------------------------
+
+def _statement(spark: SparkSession, source_dir: str) -> Statement:
+    return Statement(hr_tables(spark, source_dir), config.STATEMENT_AS_OF)
+
+
+def report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).report_windows
+
+
+def window_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).window_horizon
+
+
+def window_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).window_header
+
+
+def active_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).active_employees
+
+
+def assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).assignment_history
+
+
+def group_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).group_priority
+
+
+def first_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).first_contract
+
+
+def assignment_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).assignment_details
+
+
+def main_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).main_assignments
+
+
+def assignment_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).assignment_salary
+
+
+def distinct_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).distinct_fx_rates
+
+
+def active_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).active_reviews
+
+
+def reporting_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).reporting_currency
+
+
+def assignment_currency_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).assignment_currency_map
+
+
+def classify_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).classify_payments
+
+
+def convert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).convert_payments
+
+
+def forecast_bonus(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).forecast_bonus
+
+
+def payment_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).payment_windows
+
+
+def current_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).current_salary
+
+
+def salary_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).salary_forecast
+
+
+def salary_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).salary_windows
+
+
+def price_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).price_intervals
+
+
+def eligible_tranches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).eligible_tranches
+
+
+def vesting_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).vesting_value
+
+
+def convert_vesting(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).convert_vesting
+
+
+def vesting_entity_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).vesting_entity_windows
+
+
+def vesting_total_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).vesting_total_windows
+
+
+def eligible_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).eligible_loans
+
+
+def serviced_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).serviced_loans
+
+
+def gross_up_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).gross_up_loans
+
+
+def convert_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).convert_loans
+
+
+def loan_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).loan_windows
+
+
+def total_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).total_income
+
+
+def compensation_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _statement(spark, source_dir).compensation_statement()
