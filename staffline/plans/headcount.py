@@ -81,13 +81,11 @@ def previous_period(ledger_periods: DataFrame) -> DataFrame:
 # Snapshot preparation (the pure part of loading)
 # --------------------------------------------------------------------------
 
-def prepare_snapshot(source: DataFrame, periods: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split source rows of the requested periods into stored rows and quarantine.
+def flag_snapshot_rows(source: DataFrame, periods: list[str] | None = None) -> DataFrame:
+    """Distinct source rows of the requested periods, with ``_variants`` = rows sharing the match key.
 
-    Exact repeated rows are kept once. Rows whose match key occurs with
-    differing content within a period are all set aside with a reason, so that
-    every stored period has unique match keys. Returns ``(stored, quarantine)``.
-    Both come from one shuffle on (period, match key).
+    One shuffle on (period, match key) serves both the de-duplication and the
+    conflict count.
     """
     rows = source.select(*SNAPSHOT_COLUMNS)
     if periods is not None:
@@ -95,13 +93,27 @@ def prepare_snapshot(source: DataFrame, periods: list[str] | None = None) -> tup
     keyed = with_match_key(rows).repartition("period_name", KEY_ID, KEY_TEXT)
     distinct_rows = keyed.dropDuplicates()
     variants = F.count(F.lit(1)).over(Window.partitionBy("period_name", KEY_ID, KEY_TEXT))
-    flagged = distinct_rows.withColumn("_variants", variants)
+    return distinct_rows.withColumn("_variants", variants).drop(KEY_ID, KEY_TEXT)
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored rows, quarantined rows with a reason) from :func:`flag_snapshot_rows` output."""
     stored = flagged.where(F.col("_variants") == 1).select(*SNAPSHOT_COLUMNS)
     quarantine = flagged.where(F.col("_variants") > 1).select(
         *SNAPSHOT_COLUMNS, F.lit("conflicting rows share one match key").alias("reason"))
     return stored, quarantine
 
 
+def prepare_snapshot(source: DataFrame, periods: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split source rows of the requested periods into stored rows and quarantine.
+
+    Exact repeated rows are kept once. Rows whose match key occurs with
+    differing content within a period are all set aside with a reason, so that
+    every stored period has unique match keys. Returns ``(stored, quarantine)``.
+    """
+    return split_flagged(flag_snapshot_rows(source, periods))
+
+
 def loaded_periods_of(source: DataFrame) -> DataFrame:
     """Periods that a full load of ``source`` would mark as loaded."""
     return source.select("period_name").distinct()
