@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from staffline import config
 from staffline.plans import headcount as hc
 from staffline.plans import refresh as rf
+from staffline.plans import insights
 from staffline.plans.compensation import Statement
+from staffline.sources import ingest
+from staffline.streaming import headcount as hc_stream
+from staffline.streaming import payroll as pay_stream
 from staffline.session import new_run_dir
 from staffline.sources.tables import hr_tables
 
@@ -293,3 +297,84 @@ def total_income(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compensation_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return _statement(spark, source_dir).compensation_statement()
+
+
+def upcoming_vesting_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _statement(spark, source_dir)
+    return insights.upcoming_vesting_by_month(s.vesting_value, s.as_of)
+
+
+def income_by_legal_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _statement(spark, source_dir)
+    return insights.income_by_legal_entity(s.total_income, s.main_assignments, s.assignment_details,
+                                           s.reporting_currency)
+
+
+# --------------------------------------------------------------------------
+# Operational reports
+# --------------------------------------------------------------------------
+
+def payroll_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.payroll_monthly_totals(hr_tables(spark, source_dir).payroll_entries)
+
+
+def unclassified_payment_elements(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return insights.unclassified_payment_elements(t.payroll_entries, t.code_values)
+
+
+def fx_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.fx_rate_coverage(hr_tables(spark, source_dir).market_rates)
+
+
+def overlapping_assignment_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.overlapping_assignment_versions(hr_tables(spark, source_dir).assignment_versions)
+
+
+def outstanding_loan_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.outstanding_loan_balances(hr_tables(spark, source_dir).loan_lines)
+
+
+def review_salary_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return insights.review_salary_uplift(t.salary_reviews, t.salary_months)
+
+
+def salary_cost_by_legal_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return insights.salary_cost_by_legal_entity(t.salary_months, t.assignment_versions)
+
+
+def approx_salary_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.approx_salary_percentiles(hr_tables(spark, source_dir).salary_months)
+
+
+# --------------------------------------------------------------------------
+# Ingestion and streams over the table files of a folder
+# --------------------------------------------------------------------------
+
+def ingest_payroll_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_payroll_entries(spark, source_dir, new_run_dir(spark, "payroll_ingest"),
+                                         file_glob="payroll_entries.parquet")
+
+
+def ingest_assignment_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return ingest.ingest_assignment_versions(spark, t.assignment_versions, new_run_dir(spark, "assignments"))
+
+
+def stream_payroll_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pay_stream.stream_payroll_monthly_totals(spark, source_dir, new_run_dir(spark, "payroll_totals"),
+                                                    file_glob="payroll_entries.parquet")
+
+
+def stream_late_payroll_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pay_stream.stream_late_payroll_monitor(spark, source_dir, new_run_dir(spark, "late_payroll"),
+                                                  file_glob="payroll_entries.parquet")
+
+
+def stream_headcount_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return hc_stream.stream_headcount_movement(spark, source_dir, new_run_dir(spark, "headcount_stream"),
+                                               t.ledger_periods, t.position_statuses,
+                                               file_glob="headcount_rows.parquet")

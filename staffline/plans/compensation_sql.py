@@ -315,6 +315,19 @@ LEFT JOIN loan_windows l ON l.login = e.login LEFT JOIN vesting_total_windows v
 FROM active_employees e
 LEFT JOIN salary_windows s ON s.login = e.login LEFT JOIN payment_windows p ON p.login = e.login
 LEFT JOIN loan_windows l ON l.login = e.login LEFT JOIN vesting_total_windows v ON v.login = e.login""")
+    c["upcoming_vesting_by_month"] = f"""
+SELECT CAST(year(vest_date) * 100 + month(vest_date) AS BIGINT) AS vest_month, vest_legal_entity_name,
+       grant_currency, CAST(sum(amount) AS DECIMAL(38,8)) AS amount, count(DISTINCT login) AS employees
+FROM vesting_value WHERE vest_date > {R} GROUP BY ALL"""
+    c["income_by_legal_entity"] = """
+SELECT p.legal_entity_name, p.main_currency, count(DISTINCT p.login) AS employees,
+       CAST(sum(t.income_cal_sum_1) AS DECIMAL(38,2)) AS income_cal_1,
+       CAST(sum(t.income_eff_sum_1) AS DECIMAL(38,2)) AS income_eff_1
+FROM (SELECT DISTINCT d.login, d.legal_entity_name, r.main_currency
+      FROM assignment_details d JOIN reporting_currency r ON r.login = d.login
+      WHERE d.assignment_id IN (SELECT assignment_id FROM main_assignments WHERE main_asg_flag = 'Y')) p
+JOIN total_income t ON t.login = p.login
+GROUP BY p.legal_entity_name, p.main_currency"""
     return c
 
 
@@ -346,6 +359,8 @@ _DEPS = {
     "gross_up_loans": ["serviced_loans"],
     "convert_loans": ["gross_up_loans", "reporting_currency", "distinct_fx_rates"],
     "loan_windows": ["convert_loans", "wb"],
+    "upcoming_vesting_by_month": ["vesting_value"],
+    "income_by_legal_entity": ["total_income", "assignment_details", "main_assignments", "reporting_currency"],
     "total_income": ["active_employees", "salary_windows", "payment_windows", "loan_windows",
                      "vesting_total_windows"],
 }
@@ -357,7 +372,7 @@ REPORTS = [
     "convert_payments", "forecast_bonus", "payment_windows", "current_salary", "salary_forecast",
     "salary_windows", "price_intervals", "eligible_tranches", "vesting_value", "convert_vesting",
     "vesting_entity_windows", "vesting_total_windows", "eligible_loans", "serviced_loans", "gross_up_loans",
-    "convert_loans", "loan_windows", "total_income",
+    "convert_loans", "loan_windows", "total_income", "upcoming_vesting_by_month", "income_by_legal_entity",
 ]
 
 
