@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffline import config
 from staffline.plans import headcount as hc
 from staffline.plans import refresh as rf
-from staffline.plans import insights
+from staffline.plans import insights, models
 from staffline.plans.compensation import Statement
 from staffline.sources import ingest
 from staffline.streaming import headcount as hc_stream
@@ -378,3 +378,22 @@ def stream_headcount_movement(spark: SparkSession, source_dir: str) -> DataFrame
     return hc_stream.stream_headcount_movement(spark, source_dir, new_run_dir(spark, "headcount_stream"),
                                                t.ledger_periods, t.position_statuses,
                                                file_glob="headcount_rows.parquet")
+
+
+# --------------------------------------------------------------------------
+# Predictive reports
+# --------------------------------------------------------------------------
+
+def termination_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fits the termination-risk model on the history and scores the latest month."""
+    t = hr_tables(spark, source_dir)
+    stored, _ = hc.prepare_snapshot(t.headcount_rows)
+    frame = models.risk_training_frame(stored, t.salary_months, t.salary_reviews, t.assignment_versions)
+    frame = frame.checkpoint()  # reused by fitting, evaluation and scoring
+    model, _ = models.fit_termination_risk(frame)
+    return models.termination_risk(frame, model)
+
+
+def headcount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored, _ = hc.prepare_snapshot(hr_tables(spark, source_dir).headcount_rows)
+    return models.headcount_forecast(stored)
