@@ -476,39 +476,42 @@ def headcount_by_department(stored: DataFrame) -> DataFrame:
 
 
 def turnover_by_department(m: Movement, movement: DataFrame) -> DataFrame:
-    """Hires, terminations and turnover rate per department and month."""
+    """Hires, terminations and turnover rate per department and month.
+
+    The live headcount of P and of Q (shifted onto P) and the people who were
+    hired or left are stacked into one frame and aggregated once per
+    (P, department); NULL department names form one group.
+    """
     t = F.broadcast(m.targets.where("q_loaded").select("period_name", "prev_period_name"))
-    live = m.stored.where(is_live(F.col("data_type")))
-    dept = live.groupBy("period_name", "leaf_dep_name").agg(F.sum("actual_headcount").alias("hc"))
-    dept_p = dept.join(t.select("period_name"), "period_name").select(
-        "period_name", "leaf_dep_name", F.col("hc").alias("hc_p"), F.lit(True).alias("in_p"))
-    dept_q = dept.withColumnRenamed("period_name", "prev_period_name").join(t, "prev_period_name").select(
-        "period_name", "leaf_dep_name", F.col("hc").alias("hc_q"), F.lit(True).alias("in_q"))
-    is_rev = F.col("data_type") == config.REVERSAL_DATA_TYPE
-    people = (
-        movement.where(F.col("party_id").isNotNull())
-        .groupBy("period_name", "leaf_dep_name")
-        .agg(
-            F.countDistinct(F.when(F.col("cause").startswith(config.CAUSE_HIRE) & ~is_rev,
-                                   F.col("party_id"))).alias("hires"),
-            F.countDistinct(F.when(F.col("cause").startswith(config.CAUSE_TERMINATION) & is_rev,
-                                   F.col("party_id"))).alias("terminations"),
-        )
-    )
-    keys = ["period_name", "leaf_dep_name"]
-    both = dept_p.join(dept_q, keys, "full_outer")
-    avg = ((F.coalesce(F.col("hc_q"), F.lit(0)) + F.coalesce(F.col("hc_p"), F.lit(0))) / 2).cast(SUM_HEAD)
-    out = both.join(people, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("hires"), F.lit(0)).cast("long").alias("hires"),
-        F.coalesce(F.col("terminations"), F.lit(0)).cast("long").alias("terminations"),
-        avg.alias("avg_headcount"),
+    live = m.stored.where(is_live(F.col("data_type"))).select("period_name", "leaf_dep_name", "actual_headcount")
+    none = F.lit(None)
+    in_p = live.join(t.select("period_name"), "period_name").select(
+        "period_name", "leaf_dep_name", F.col("actual_headcount").alias("hc_p"), none.alias("hc_q"),
+        none.cast("long").alias("hired"), none.cast("long").alias("left"), F.lit(True).alias("live"))
+    in_q = live.withColumnRenamed("period_name", "prev_period_name").join(t, "prev_period_name").select(
+        "period_name", "leaf_dep_name", none.alias("hc_p"), F.col("actual_headcount").alias("hc_q"),
+        none.cast("long").alias("hired"), none.cast("long").alias("left"), F.lit(True).alias("live"))
+    is_rev = F.col("data_type").eqNullSafe(config.REVERSAL_DATA_TYPE)
+    cause = F.col("cause")
+    movers = movement.where(F.col("party_id").isNotNull() & cause.isNotNull()).join(
+        t.select("period_name"), "period_name", "left_semi").select(
+        "period_name", "leaf_dep_name", none.alias("hc_p"), none.alias("hc_q"),
+        F.when(cause.startswith(config.CAUSE_HIRE) & ~is_rev, F.col("party_id")).alias("hired"),
+        F.when(cause.startswith(config.CAUSE_TERMINATION) & is_rev, F.col("party_id")).alias("left"),
+        F.lit(False).alias("live"))
+    stacked = in_p.unionByName(in_q).unionByName(movers)
+    out = stacked.groupBy("period_name", "leaf_dep_name").agg(
+        F.countDistinct("hired").alias("hires"),
+        F.countDistinct("left").alias("terminations"),
+        ((F.coalesce(F.sum("hc_q"), F.lit(0)) + F.coalesce(F.sum("hc_p"), F.lit(0))) / 2)
+        .cast(SUM_HEAD).alias("avg_headcount"),
+        F.max("live").alias("_has_live"),
     )
-    return out.withColumn(
-        "turnover",
+    return out.where("_has_live").select(
+        "period_name", "leaf_dep_name", "hires", "terminations", "avg_headcount",
         F.when(F.col("avg_headcount") != 0,
                F.round(F.col("terminations").cast("decimal(20,0)") / F.col("avg_headcount"), 6))
-        .cast("decimal(38,6)"),
+        .cast("decimal(38,6)").alias("turnover"),
     )
 
 
