@@ -64,8 +64,8 @@ def ingest_payroll_entries(spark: SparkSession, source: str, target: str, file_g
 
 
 def stored_payroll_entries(spark: SparkSession, target: str) -> DataFrame:
-    schema = StructType(PAYROLL_ENTRIES.fields).add("pay_month", "long")
-    return spark.read.schema(schema).parquet(f"{target}/entries").select(*PAYROLL_COLUMNS)
+    # The payment month comes back from the partition folders.
+    return spark.read.schema(PAYROLL_ENTRIES).parquet(f"{target}/entries").select(*PAYROLL_COLUMNS)
 
 
 def payroll_quarantine(spark: SparkSession, target: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staffline.plans.headcount import Movement, previous_period
 from staffline.plans.refresh import HeadcountStore, _ddl
+from staffline.sources.sinks import overwrite_partitions
 from staffline.sources.schemas import HEADCOUNT_ROWS, SNAPSHOT_COLUMNS
 
 _DATA = [c for c in SNAPSHOT_COLUMNS if c != "period_name"]
@@ -36,8 +37,8 @@ def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledge
     calendar = previous_period(ledger_periods).select("period_name", "prev_period_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*_DATA, "period_name", F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.option("partitionOverwriteMode", "dynamic").insertInto(raw, overwrite=True)
+        overwrite_partitions(
+            batch.select(*_DATA, "period_name", F.lit(batch_id).cast("long").alias("batch_id")), raw)
         touched = sorted({r.period_name for r in batch.select("period_name").distinct().collect()})
         if not touched:
             return

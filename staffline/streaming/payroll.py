@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.columns import month_id
+from staffline.sources.sinks import overwrite_partitions
 from staffline.sources.schemas import PAYROLL_ENTRIES
 
 MONEY38 = "decimal(38,2)"
@@ -66,9 +67,9 @@ def stream_payroll_monthly_totals(spark: SparkSession, source: str, root: str, f
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(*TOTAL_KEYS, "assignment_id").agg(
             F.count(F.lit(1)).alias("entries"), F.sum("amount").cast(MONEY38).alias("amount"))
-        part.select("element_group_name", "currency_id", "assignment_id", "entries", "amount", "pay_month",
-                    F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.option("partitionOverwriteMode", "dynamic").insertInto(partials, overwrite=True)
+        overwrite_partitions(
+            part.select("element_group_name", "currency_id", "assignment_id", "entries", "amount", "pay_month",
+                        F.lit(batch_id).cast("long").alias("batch_id")), partials)
         months = _months_in(part)
         if not months:
             return
@@ -76,11 +77,11 @@ def stream_payroll_monthly_totals(spark: SparkSession, source: str, root: str, f
         per_assignment = spark.table(partials).where(F.col("pay_month").isin(months)) \
             .groupBy(*TOTAL_KEYS, "assignment_id").agg(F.sum("entries").alias("entries"),
                                                          F.sum("amount").alias("amount"))
-        per_assignment.groupBy(*TOTAL_KEYS).agg(
+        month_totals = per_assignment.groupBy(*TOTAL_KEYS).agg(
             F.sum("entries").cast("long").alias("entries"), F.count(F.lit(1)).alias("assignments"),
             F.sum("amount").cast(MONEY38).alias("amount"),
-        ).select("element_group_name", "currency_id", "entries", "assignments", "amount", "pay_month") \
-            .write.option("partitionOverwriteMode", "dynamic").insertInto(totals, overwrite=True)
+        ).select("element_group_name", "currency_id", "entries", "assignments", "amount", "pay_month")
+        overwrite_partitions(month_totals, totals)
 
     _run(payroll_stream(spark, source, file_glob, files_per_batch), root, handle)
     spark.sql(f"ALTER TABLE {totals} RECOVER PARTITIONS")
@@ -99,13 +100,13 @@ def stream_late_payroll_monitor(spark: SparkSession, source: str, root: str, gra
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = F.col("entry_ts") > deadline
-        batch.groupBy("pay_month").agg(
+        part = batch.groupBy("pay_month").agg(
             F.count(F.lit(1)).alias("entries"),
             F.count(F.when(late, 1)).alias("late_entries"),
             F.sum(F.when(late, F.col("amount"))).cast(MONEY38).alias("late_amount"),
         ).select("entries", "late_entries", "late_amount", "pay_month",
-                 F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.option("partitionOverwriteMode", "dynamic").insertInto(partials, overwrite=True)
+                 F.lit(batch_id).cast("long").alias("batch_id"))
+        overwrite_partitions(part, partials)
 
     _run(payroll_stream(spark, source, file_glob, files_per_batch), root, handle)
     spark.sql(f"ALTER TABLE {partials} RECOVER PARTITIONS")
