@@ -54,10 +54,20 @@ def _lookup(code_values: DataFrame, lookup_type: str) -> DataFrame:
 class Statement:
     """The compensation statement of one run date ``as_of`` over one set of HR tables."""
 
-    def __init__(self, tables: HrTables, as_of: dt.date):
+    def __init__(self, tables: HrTables, as_of: dt.date, materialize: bool = True):
         self.t = tables
         self.as_of = as_of
         self.r = report_date(as_of)
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Writes an employee-level result that many branches reuse to the checkpoint folder.
+
+        The statement reads the roster and the main currency in a dozen places;
+        a reliable checkpoint computes them once, keeps each later plan small
+        and survives the loss of an executor.
+        """
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # ------------------------------------------------------------------
     # Windows
@@ -102,7 +112,7 @@ class Statement:
         excluded = _lookup(self.t.code_values, config.LOOKUP_EXCLUSION) \
             .where(F.col("attribute1") == config.EXCLUSION_SCOPE_ALL) \
             .select(F.col("lookup_code").alias("login")).where(F.col("login").isNotNull())
-        return logins.join(excluded, "login", "left_anti")
+        return self._shared(logins.join(excluded, "login", "left_anti"))
 
     @cached_property
     def assignment_history(self) -> DataFrame:
@@ -172,11 +182,11 @@ class Statement:
             "priority", F.coalesce(F.col("priority"), F.lit(config.DEFAULT_GROUP_PRIORITY)).cast("long"))
         flagged_y = F.col("main_asg_flag") == config.MAIN_FLAG_YES
         best = F.min(F.when(flagged_y, F.col("priority"))).over(Window.partitionBy("login"))
-        return with_priority.select(
+        return self._shared(with_priority.select(
             "login", "assignment_id", "person_id", "party_id", "position_id", "business_group_id", "priority",
             F.when(flagged_y & (F.col("priority") == best), config.MAIN_FLAG_YES)
             .otherwise(config.MAIN_FLAG_NO).alias("main_asg_flag"),
-        )
+        ))
 
     @cached_property
     def assignment_salary(self) -> DataFrame:
@@ -210,10 +220,10 @@ class Statement:
             .select("login", "assignment_id")
         sal = self.t.salary_months.where(valid_at(self.r, "from_day_dt", "to_day_dt")).select(
             "assignment_id", "rep_currency_id", "universal_salary_amount", "user_conversion_type")
-        return main.join(sal, "assignment_id").select(
+        return self._shared(main.join(sal, "assignment_id").select(
             "login", "assignment_id", F.col("rep_currency_id").alias("main_currency"), "universal_salary_amount",
             F.coalesce("user_conversion_type", F.lit(config.DEFAULT_RATE_TYPE)).alias("conversion_type"),
-        )
+        ))
 
     @cached_property
     def assignment_currency_map(self) -> DataFrame:

@@ -315,6 +315,44 @@ LEFT JOIN loan_windows l ON l.login = e.login LEFT JOIN vesting_total_windows v
 FROM active_employees e
 LEFT JOIN salary_windows s ON s.login = e.login LEFT JOIN payment_windows p ON p.login = e.login
 LEFT JOIN loan_windows l ON l.login = e.login LEFT JOIN vesting_total_windows v ON v.login = e.login""")
+    z = []
+    for b in BASES:
+        for n in NUMBERS:
+            z.append(f"coalesce(s.salary_{b}_sum_{_sfx(n)}, 0) AS salary_{b}_sum_{_sfx(n)}")
+    for b in BASES:
+        for t in ("bonus", "piecerate", "other"):
+            for n in NUMBERS:
+                z.append(f"coalesce(p.{t}_{b}_sum_{_sfx(n)}, 0) AS {t}_{b}_sum_{_sfx(n)}")
+    for t in ("signup", "signup2", "retention"):
+        for b in BASES:
+            for n in NUMBERS:
+                z.append(f"coalesce(l.{t}_{b}_sum_{_sfx(n)}, 0) AS {t}_{b}_sum_{_sfx(n)}")
+    z.append("e.vest_legal_entity_name")
+    for b in BASES:
+        for n in NUMBERS:
+            z.append(f"coalesce(e.vest_le_{b}_sum_{_sfx(n)}, 0) AS vest_le_{b}_sum_{_sfx(n)}")
+    for b in BASES:
+        for n in NUMBERS:
+            z.append(f"coalesce(v.vest_{b}_sum_{_sfx(n)}, 0) AS vest_{b}_sum_{_sfx(n)}")
+    z += inc
+    hdr_cols = ([f"h.scal_{_sfx(n)}" for n in NUMBERS] + [f"h.seff_beg_{_sfx(n)}" for n in NUMBERS]
+                + [f"h.seff_end_{_sfx(n)}" for n in NUMBERS])
+    c["compensation_statement"] = f"""
+SELECT a.login, a.assignment_id, d.assignment_number, sa.asg_salary, sa.asg_currency, {R} AS report_date,
+  sa.asg_rate, d.legal_entity_name AS asg_legal_entity_name, d.job_name AS asg_job_name,
+  d.contract_label AS asg_contract_number, a.main_asg_flag, a.person_id, a.party_id,
+  cs.salary_amount AS salary, cs.main_rep_currency_id AS main_asg_currency,
+  {", ".join(z)}, {", ".join(hdr_cols)}
+FROM main_assignments a
+LEFT JOIN assignment_details d ON d.assignment_id = a.assignment_id
+LEFT JOIN assignment_salary sa ON sa.assignment_id = a.assignment_id
+LEFT JOIN current_salary cs ON cs.login = a.login
+LEFT JOIN salary_windows s ON s.login = a.login
+LEFT JOIN payment_windows p ON p.login = a.login
+LEFT JOIN loan_windows l ON l.login = a.login
+LEFT JOIN vesting_total_windows v ON v.login = a.login
+LEFT JOIN vesting_entity_windows e ON e.login = a.login
+CROSS JOIN window_header h"""
     c["upcoming_vesting_by_month"] = f"""
 SELECT CAST(year(vest_date) * 100 + month(vest_date) AS BIGINT) AS vest_month, vest_legal_entity_name,
        grant_currency, CAST(sum(amount) AS DECIMAL(38,8)) AS amount, count(DISTINCT login) AS employees
@@ -359,6 +397,9 @@ _DEPS = {
     "gross_up_loans": ["serviced_loans"],
     "convert_loans": ["gross_up_loans", "reporting_currency", "distinct_fx_rates"],
     "loan_windows": ["convert_loans", "wb"],
+    "compensation_statement": ["main_assignments", "assignment_details", "assignment_salary", "current_salary",
+                               "salary_windows", "payment_windows", "loan_windows", "vesting_total_windows",
+                               "vesting_entity_windows", "window_header"],
     "upcoming_vesting_by_month": ["vesting_value"],
     "income_by_legal_entity": ["total_income", "assignment_details", "main_assignments", "reporting_currency"],
     "total_income": ["active_employees", "salary_windows", "payment_windows", "loan_windows",
@@ -373,6 +414,7 @@ REPORTS = [
     "salary_windows", "price_intervals", "eligible_tranches", "vesting_value", "convert_vesting",
     "vesting_entity_windows", "vesting_total_windows", "eligible_loans", "serviced_loans", "gross_up_loans",
     "convert_loans", "loan_windows", "total_income", "upcoming_vesting_by_month", "income_by_legal_entity",
+    "compensation_statement",
 ]
 
 

@@ -10,7 +10,7 @@ from registry import job, reference_sql
 
 SQL = reference_sql()
 # Small but complete tables, and the copy with NULLs, repeated rows and repeated keys.
-CORE = ["compensation_statement_parts", "headcount_movement", "refresh_headcount", "total_income",
+CORE = ["compensation_statement", "headcount_movement", "refresh_headcount", "total_income",
         "payment_windows", "loan_windows", "vesting_total_windows", "movement_by_cause", "fx_rate_coverage"]
 
 
