@@ -54,3 +54,19 @@ def test_no_forward_window_outside_calendar(spark):
     assert 0 not in {n for n, _ in w}
     h = window_horizon(report_windows(calendar(spark, range(2018, 2026)), dt.date(2026, 3, 15))).collect()[0]
     assert h.horizon_end == dt.date(2025, 2, 28)  # 2026 is missing, so window 1 is too
+
+
+def test_published_statement_describes_every_column(spark, data_root):
+    import os
+
+    from staffline import jobs
+    from staffline.plans.statement_view import column_comments, publish_statement
+
+    report = jobs.compensation_statement(spark, os.path.join(data_root, "sf0.001"))
+    assert len(report.columns) == 131 and len(set(report.columns)) == 131
+    view = publish_statement(report, "statement_under_test")
+    described = {f.name: f.metadata.get("comment") for f in view.schema.fields}
+    assert all(described[c] for c in report.columns)
+    assert set(column_comments()) == set(report.columns)
+    row = spark.sql("SELECT count(*) AS n FROM statement_under_test").collect()[0]
+    assert row.n == report.count()
