@@ -27,11 +27,16 @@ from staffline.sources.tables import hr_tables
 # Headcount movement over every month present in the snapshot source
 # --------------------------------------------------------------------------
 
+def _stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The de-duplicated snapshot of every month, checkpointed because several steps read it."""
+    stored, _ = hc.prepare_snapshot(hr_tables(spark, source_dir).headcount_rows)
+    return stored.checkpoint(eager=True)
+
+
 def _movement(spark: SparkSession, source_dir: str) -> tuple[hc.Movement, DataFrame]:
     t = hr_tables(spark, source_dir)
-    source = t.headcount_rows
-    stored, _ = hc.prepare_snapshot(source)
-    m = hc.Movement(stored, t.ledger_periods, t.position_statuses, hc.loaded_periods_of(source))
+    stored = _stored(spark, source_dir)
+    m = hc.Movement(stored, t.ledger_periods, t.position_statuses, hc.loaded_periods_of(t.headcount_rows))
     return m, stored
 
 

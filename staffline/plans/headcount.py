@@ -333,12 +333,15 @@ class Movement:
     """
 
     def __init__(self, stored: DataFrame, ledger_periods: DataFrame, position_statuses: DataFrame,
-                 loaded: DataFrame, periods: DataFrame | None = None):
+                 loaded: DataFrame, periods: DataFrame | None = None, materialize: bool = True):
         self.stored = stored
         self.position_statuses = position_statuses
         self.calendar = previous_period(ledger_periods)
         self.targets = period_targets(loaded if periods is None else periods, self.calendar, loaded)
-        self._diff = _diff(stored, self.targets)
+        diff = _diff(stored, self.targets)
+        # The diff feeds the movement rows, the person causes and the position
+        # kinds; a reliable checkpoint computes the join once for all three.
+        self._diff = diff.checkpoint(eager=True) if materialize else diff
 
     def rows(self) -> DataFrame:
         """Delta rows plus reversal rows, before causes (with helper columns)."""
