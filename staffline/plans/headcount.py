@@ -347,6 +347,10 @@ class Movement:
         """Delta rows plus reversal rows, before causes (with helper columns)."""
         return _movement_row_columns(self._diff)
 
+    def periods_with_rows(self) -> set[str]:
+        """Months whose movement has at least one row (a small set, read from the diff)."""
+        return {r.period_name for r in self.rows().select("period_name").distinct().collect()}
+
     def persons(self) -> DataFrame:
         """Per (P, person): change flag, profiles and the base cause."""
         return _person_causes(_person_facts(self._diff))

@@ -54,7 +54,7 @@ def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledge
         recompute = sorted(r.period_name for r in wanted.collect())
         if recompute:
             m = Movement(store.stored_rows(), ledger_periods, position_statuses, loaded, wanted)
-            store.write_movement(m.movement(), recompute)
+            store.write_movement(m.movement(), recompute, written=m.periods_with_rows())
 
     reader = spark.readStream.schema(HEADCOUNT_ROWS)
     if file_glob:
