@@ -175,13 +175,15 @@ class Statement:
 
     @cached_property
     def main_assignments(self) -> DataFrame:
-        from pyspark.sql import Window
-
         rows = self._versions_at(self.r).where(F.col("assignment_status_type_id") != config.TERMINATED_STATUS)
         with_priority = rows.join(self.group_priority, "business_group_id", "left").withColumn(
             "priority", F.coalesce(F.col("priority"), F.lit(config.DEFAULT_GROUP_PRIORITY)).cast("long"))
         flagged_y = F.col("main_asg_flag") == config.MAIN_FLAG_YES
-        best = F.min(F.when(flagged_y, F.col("priority"))).over(Window.partitionBy("login"))
+        # Lowest priority among a login's 'Y' rows, as an aggregate joined back:
+        # combined map-side, and a login with very many rows is split by the skew join.
+        best_per_login = with_priority.where(flagged_y).groupBy("login").agg(F.min("priority").alias("_best"))
+        with_priority = with_priority.join(best_per_login, "login", "left")
+        best = F.col("_best")
         return self._shared(with_priority.select(
             "login", "assignment_id", "person_id", "party_id", "position_id", "business_group_id", "priority",
             F.when(flagged_y & (F.col("priority") == best), config.MAIN_FLAG_YES)

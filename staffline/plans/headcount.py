@@ -240,7 +240,7 @@ def _person_facts(d: DataFrame) -> DataFrame:
         return F.sum(F.when(live_on(s), F.col(col)))
 
     def live_tokens(s: str) -> Column:
-        toks = F.flatten(F.collect_list(F.when(live_on(s), F.col("tokens"))))
+        toks = F.flatten(F.collect_set(F.when(live_on(s), F.col("tokens"))))
         return F.array_sort(F.array_distinct(F.filter(toks, lambda x: x != "")))
 
     return (
@@ -424,7 +424,7 @@ def replacement_suffix(m: Movement) -> DataFrame:
 def person_profile(stored: DataFrame) -> DataFrame:
     """Per person and month over live rows: flag sums, headcount and budget positions."""
     live = stored.where(is_live(F.col("data_type")) & F.col("party_id").isNotNull())
-    tokens = F.flatten(F.collect_list(F.split(F.col("bp_list"), ";")))
+    tokens = F.flatten(F.collect_set(F.split(F.col("bp_list"), ";")))
     return live.groupBy("period_name", "party_id").agg(
         F.sum("is_intern").alias("intern_sum"),
         F.sum("is_maternity").alias("maternity_sum"),
