@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-import glob
 import os
 from collections import Counter
 
@@ -26,7 +25,7 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
