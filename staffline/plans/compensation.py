@@ -236,28 +236,33 @@ class Statement:
 
     def _convert(self, df: DataFrame, amount: str, currency: str, on_day: dt.date | str,
                  amount_type: str, out_type: str) -> DataFrame:
-        """Converts ``amount`` from ``currency`` into ``main_currency``.
+        """Converts ``amount`` from ``currency`` into ``main_currency`` in one pass.
 
         Same-currency rows pass. Others take every rate of their rate type and
         pair valid on ``on_day`` (a fixed date or a date column); rows without a
-        rate drop and overlapping rates duplicate them.
+        rate drop and overlapping rates duplicate them. The lookup key is NULL
+        for same-currency rows, so one left join serves both kinds and the
+        input plan is evaluated once.
         """
         rates = self.distinct_fx_rates.select(
-            F.col("rate_type").alias("conversion_type"), F.col("from_currency_id").alias(currency),
-            F.col("to_currency_id").alias("main_currency"), "conversion_day", "conversion_day_to", "rate")
-        same = df.where(F.col(currency) == F.col("main_currency"))
-        other = df.where(~F.coalesce(F.col(currency) == F.col("main_currency"), F.lit(False)))
-        keys = ["conversion_type", currency, "main_currency"]
+            F.col("rate_type").alias("_rtype"), F.col("from_currency_id").alias("_rfrom"),
+            F.col("to_currency_id").alias("_rto"), "conversion_day", "conversion_day_to", "rate")
+        same = F.coalesce(F.col(currency) == F.col("main_currency"), F.lit(False))
+        keyed = df.withColumn("_from", F.when(~same, F.col(currency))).withColumn("_same", same)
+        keys = [("conversion_type", "_rtype"), ("_from", "_rfrom"), ("main_currency", "_rto")]
         if isinstance(on_day, dt.date):
-            at = rates.where(valid_at(on_day, "conversion_day", "conversion_day_to")).select(*keys, "rate")
-            conv = other.join(at, keys)
+            at = rates.where(valid_at(on_day, "conversion_day", "conversion_day_to")) \
+                .select("_rtype", "_rfrom", "_rto", "rate")
+            cond = [F.col(a) == F.col(b) for a, b in keys]
+            joined = keyed.join(at, cond[0] & cond[1] & cond[2], "left")
         else:
             h = self._horizon() or (self.r, self.r)
-            conv = interval_join(other, on_day, rates, "conversion_day", "conversion_day_to",
-                                 [(k, k) for k in keys], h[0], h[1]).drop("conversion_day", "conversion_day_to")
-        converted = conv.withColumn(amount, (F.col(amount).cast(amount_type) * F.col("rate")).cast(out_type))
-        passed = same.withColumn(amount, F.col(amount).cast(out_type))
-        return passed.unionByName(converted.drop("rate"))
+            joined = interval_join(keyed, on_day, rates, "conversion_day", "conversion_day_to", keys, h[0], h[1],
+                                   how="left")
+        value = F.when(F.col("_same"), F.col(amount).cast(out_type)).otherwise(
+            (F.col(amount).cast(amount_type) * F.col("rate")).cast(out_type))
+        return joined.where(F.col("_same") | F.col("rate").isNotNull()).withColumn(amount, value) \
+            .select(*df.columns)
 
     # ------------------------------------------------------------------
     # Payments
