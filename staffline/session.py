@@ -32,9 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     executor (HDFS, object store or a shared mount), so a missing setting is an
     error rather than a silent fall-back to a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
     return path.rstrip("/")
