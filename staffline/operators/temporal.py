@@ -46,6 +46,7 @@ def interval_join(
     lo: dt.date,
     hi: dt.date,
     how: str = "inner",
+    bucket_months: int = 1,
 ) -> DataFrame:
     """Joins each fact to the intervals of its key that contain its date.
 
@@ -58,12 +59,13 @@ def interval_join(
 
     ``keys`` pairs a fact column with an interval column. ``how`` is 'inner' or
     'left'. Interval columns other than the keys are appended to each fact.
+    ``bucket_months`` widens the buckets for histories of long intervals.
     """
-    lo_m = lo.year * 12 + lo.month - 1
-    hi_m = hi.year * 12 + hi.month - 1
+    lo_m = (lo.year * 12 + lo.month - 1) // bucket_months
+    hi_m = (hi.year * 12 + hi.month - 1) // bucket_months
 
     def clamp(c: Column) -> Column:
-        return F.least(F.greatest(c, F.lit(lo_m)), F.lit(hi_m))
+        return F.least(F.greatest(F.floor(c / bucket_months).cast("int"), F.lit(lo_m)), F.lit(hi_m))
 
     ivals = intervals.withColumn(
         "_bucket",

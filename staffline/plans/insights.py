@@ -115,7 +115,9 @@ def overlapping_assignment_versions(assignment_versions: DataFrame) -> DataFrame
                             F.col("effective_end_date").alias("e_v"), F.col("_id").alias("id_v"))
     build = versions.select(F.col("assignment_id").alias("_asg"), F.col("effective_start_date").alias("s_w"),
                             F.col("effective_end_date").alias("e_w"), F.col("_id").alias("id_w"))
-    pairs = interval_join(probe, "s_v", build, "s_w", "e_w", [("assignment_id", "_asg")], span.lo, span.hi)
+    # Versions usually last years, so yearly buckets keep the expansion small.
+    pairs = interval_join(probe, "s_v", build, "s_w", "e_w", [("assignment_id", "_asg")], span.lo, span.hi,
+                          bucket_months=12)
     # Each unordered pair once: w starts first, or on the same day with the smaller identity.
     pairs = pairs.where((F.col("s_w") < F.col("s_v")) | ((F.col("s_w") == F.col("s_v")) & (F.col("id_w") < F.col("id_v"))))
     first = F.struct("s_w", "e_w") <= F.struct("s_v", "e_v")

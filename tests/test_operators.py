@@ -27,9 +27,9 @@ def test_interval_join_matches_brute_force(spark):
     facts = [(i, rng.choice(["a", "b", "c", None]), d(rng.randint(-300, 1500))) for i in range(300)]
     fdf = spark.createDataFrame(facts, "id int, k string, day date")
     idf = spark.createDataFrame(intervals, "ik string, s date, e date, v int")
-    for how in ("inner", "left"):
+    for how, width in (("inner", 1), ("left", 1), ("inner", 12), ("left", 5)):
         got = sorted((r.id, r.v) for r in interval_join(fdf, "day", idf, "s", "e", [("k", "ik")], d(0), d(700),
-                                                        how=how).collect())
+                                                        how=how, bucket_months=width).collect())
         want = []
         for i, k, day in facts:
             hits = [v for ik, s, e, v in intervals if k is not None and ik == k and s <= day <= e]
