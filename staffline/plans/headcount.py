@@ -364,12 +364,19 @@ class Movement:
             self.persons().where(F.col("base_cause").isNotNull())
             .join(self.position_kinds(), ["period_name", "party_id"], "left")
             .select(
-                "period_name", "party_id",
+                "period_name", F.col("party_id").alias("_person"),
                 F.when(F.col("position_kind").isNull(), F.col("base_cause"))
                 .otherwise(F.concat_ws(" ", "base_cause", "position_kind")).alias("_cause"),
             )
         )
-        rows = self.rows().drop("cause").join(persons, ["period_name", "party_id"], "left")
+        # Rows without a person never get a cause; spread them over many negative
+        # keys (persons are never negative) instead of one NULL key in one task.
+        spread = -1 - F.pmod(F.xxhash64("assignment_id", "concat_key"), F.lit(4096))
+        rows = (
+            self.rows().drop("cause")
+            .withColumn("_person", F.coalesce(F.col("party_id"), spread))
+            .join(persons, ["period_name", "_person"], "left")
+        )
         cause = F.col("_cause")
         if manual_adjustments:
             cause = F.when(
