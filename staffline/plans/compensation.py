@@ -248,7 +248,11 @@ class Statement:
             F.col("rate_type").alias("_rtype"), F.col("from_currency_id").alias("_rfrom"),
             F.col("to_currency_id").alias("_rto"), "conversion_day", "conversion_day_to", "rate")
         same = F.coalesce(F.col(currency) == F.col("main_currency"), F.lit(False))
-        keyed = df.withColumn("_from", F.when(~same, F.col(currency))).withColumn("_same", same)
+        # Rows that need no rate (same currency, or no currency at all) get a key
+        # no rate carries, spread over many values so they never gather in one task.
+        no_rate = F.concat(F.lit("\u0001"), F.pmod(F.xxhash64(*df.columns), F.lit(4096)).cast("string"))
+        lookup = F.when(~same & F.col(currency).isNotNull(), F.col(currency)).otherwise(no_rate)
+        keyed = df.withColumn("_from", lookup).withColumn("_same", same)
         keys = [("conversion_type", "_rtype"), ("_from", "_rfrom"), ("main_currency", "_rto")]
         if isinstance(on_day, dt.date):
             at = rates.where(valid_at(on_day, "conversion_day", "conversion_day_to")) \
