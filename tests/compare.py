@@ -16,9 +16,9 @@ HR_TABLES = [
 ]
 
 
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(source_dir: str, tables: list[str] | None = None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in HR_TABLES:
+    for name in tables or HR_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 

@@ -15,6 +15,7 @@ MONTHS = {"2024-01": (dt.date(2024, 1, 1), dt.date(2024, 1, 31)), "2024-02": (dt
 
 
 def row(period, party, asg, key, hc_value="1", **kw):
+    """One snapshot row made up for the test."""
     start, end = MONTHS[period]
     base = dict.fromkeys(SNAPSHOT_COLUMNS)
     base.update(period_name=period, mth_id=int(period.replace("-", "")), mth_desc_us=period, mth_start_dt=start,
