@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.sources.schemas import TABLE_SCHEMAS
@@ -14,17 +12,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class HrTables:
-    """Lazy accessors for every HR input table of one folder."""
+    """Accessors for every HR input table of one folder.
+
+    Each table is read once per instance: the file listing happens once, and
+    every plan built from the instance refers to the same relation, so Spark
+    can recognise and reuse identical sub-plans.
+    """
 
-    spark: SparkSession
-    source_dir: str
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.source_dir, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.source_dir, name)
+        return self._tables[name]
 
 
 def hr_tables(spark: SparkSession, source_dir: str) -> HrTables:
