@@ -592,3 +592,13 @@ def employment_spells(stored: DataFrame) -> DataFrame:
         )
         .drop("_run")
     )
+
+
+def with_source_labels(movement: DataFrame) -> DataFrame:
+    """Adds ``cause_label``: the cause as the source HR system writes it (e.g. 'найм замена')."""
+    causes = F.create_map(*[F.lit(x) for kv in config.CAUSE_SOURCE_LABELS.items() for x in kv])
+    kinds = F.create_map(*[F.lit(x) for kv in config.POSITION_KIND_SOURCE_LABELS.items() for x in kv])
+    code = cause_code(F.col("cause"))
+    kind = F.when(F.instr(F.col("cause"), " ") > 0, F.substring_index(F.col("cause"), " ", -1))
+    label = F.when(kind.isNull(), causes[code]).otherwise(F.concat_ws(" ", causes[code], kinds[kind]))
+    return movement.withColumn("cause_label", label)

@@ -140,3 +140,10 @@ def test_conflicting_keys_are_quarantined(spark):
     stored, quarantine = hc.prepare_snapshot(spark.createDataFrame(rows, HEADCOUNT_ROWS))
     assert stored.count() == 0
     assert quarantine.count() == 2  # the exact repeat collapses; both variants are set aside
+
+
+def test_source_labels(movement):
+    m, _ = movement
+    labelled = hc.with_source_labels(m.movement()).where(F.col("period_name") == "2024-02")
+    got = {(r.party_id, r.cause_label) for r in labelled.collect() if r.party_id in (1, 2, 3, 6)}
+    assert got == {(1, None), (2, "найм замена"), (3, "увольнение новый"), (6, "перевод без бюджетa")}
