@@ -84,16 +84,17 @@ def previous_period(ledger_periods: DataFrame) -> DataFrame:
 def flag_snapshot_rows(source: DataFrame, periods: list[str] | None = None) -> DataFrame:
     """Distinct source rows of the requested periods, with ``_variants`` = rows sharing the match key.
 
-    One shuffle on (period, match key) serves both the de-duplication and the
-    conflict count.
+    Copies collapse map-side in the de-duplication, the variants of a key are
+    counted with a combining aggregate, and the counts are joined back, so
+    neither a heavily repeated row nor a key with very many variants has to
+    fit in one task (adaptive execution splits a skewed join partition).
     """
     rows = source.select(*SNAPSHOT_COLUMNS)
     if periods is not None:
         rows = rows.where(F.col("period_name").isin(list(periods)))
-    keyed = with_match_key(rows).repartition("period_name", KEY_ID, KEY_TEXT)
-    distinct_rows = keyed.dropDuplicates()
-    variants = F.count(F.lit(1)).over(Window.partitionBy("period_name", KEY_ID, KEY_TEXT))
-    return distinct_rows.withColumn("_variants", variants).drop(KEY_ID, KEY_TEXT)
+    distinct_rows = with_match_key(rows.dropDuplicates())
+    variants = distinct_rows.groupBy("period_name", KEY_ID, KEY_TEXT).agg(F.count(F.lit(1)).alias("_variants"))
+    return distinct_rows.join(variants, ["period_name", KEY_ID, KEY_TEXT]).drop(KEY_ID, KEY_TEXT)
 
 
 def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
