@@ -79,8 +79,9 @@ WHERE q.actual_headcount <> 0
   AND NOT EXISTS (SELECT 1 FROM stored c WHERE c.period_name = q.p AND {KEY_MATCH.format(a='q', b='c')})"""
     c["moves"] = "SELECT * FROM delta_rows UNION ALL SELECT * FROM reversal_rows"
     c["person_profile"] = f"""
-SELECT period_name, party_id, sum(is_intern) AS intern_sum, sum(is_maternity) AS maternity_sum,
-  sum(is_outstaff) AS outstaff_sum, CAST(sum(actual_headcount) AS DECIMAL(38,4)) AS headcount_sum,
+SELECT period_name, party_id, CAST(sum(is_intern) AS BIGINT) AS intern_sum,
+  CAST(sum(is_maternity) AS BIGINT) AS maternity_sum, CAST(sum(is_outstaff) AS BIGINT) AS outstaff_sum,
+  CAST(sum(actual_headcount) AS DECIMAL(38,4)) AS headcount_sum,
   coalesce(list_sort(list_distinct(list_filter(
       flatten(list(string_split(bp_list, ';')) FILTER (WHERE bp_list IS NOT NULL)), lambda x: x <> ''))),
     []) AS bp_tokens

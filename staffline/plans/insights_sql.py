@@ -101,7 +101,11 @@ SELECT assignment_id, payment_day_dt, amount, nullif(currency_id, '') AS currenc
 FROM payroll_entries WHERE assignment_id IS NOT NULL AND payment_day_dt IS NOT NULL AND amount IS NOT NULL"""
 
 INGEST_ASSIGNMENT_VERSIONS = """
-SELECT DISTINCT * FROM assignment_versions
+SELECT DISTINCT assignment_id, effective_start_date, effective_end_date, login, person_id, party_id,
+  assignment_status_type_id, main_asg_flag, business_group_id, legal_entity_id, people_group_id, irc_flag,
+  full_name, assignment_number, assignment_status_name, position_id, business_group_name, legal_entity_name,
+  job_id, job_name, contract_id, department_id, department_name, hire_date
+FROM assignment_versions
 WHERE effective_start_date IS NOT NULL AND effective_end_date IS NOT NULL
   AND effective_start_date <= effective_end_date"""
 

@@ -17,6 +17,15 @@ from staffline.functions.columns import empty_to_null, month_id
 from staffline.sources.schemas import ASSIGNMENT_VERSIONS, PAYROLL_ENTRIES
 
 PAYROLL_COLUMNS = [f.name for f in PAYROLL_ENTRIES.fields]
+# Stored version history: identity, validity and the fields the reports key on
+# first, then every other source column in source order.
+ASSIGNMENT_LEADING_COLUMNS = [
+    "assignment_id", "effective_start_date", "effective_end_date", "login", "person_id", "party_id",
+    "assignment_status_type_id", "main_asg_flag", "business_group_id", "legal_entity_id", "people_group_id",
+    "irc_flag",
+]
+ASSIGNMENT_COLUMNS = ASSIGNMENT_LEADING_COLUMNS + [
+    f.name for f in ASSIGNMENT_VERSIONS.fields if f.name not in ASSIGNMENT_LEADING_COLUMNS]
 
 
 def blank_text_to_null(df: DataFrame, schema: StructType) -> DataFrame:
@@ -75,7 +84,7 @@ def payroll_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 def prepare_assignment_versions(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(stored, quarantine): exact repeats once; missing or inverted validity set aside."""
-    rows = source.select(*[f.name for f in ASSIGNMENT_VERSIONS.fields]).distinct()
+    rows = source.select(*ASSIGNMENT_COLUMNS).distinct()
     start, end = F.col("effective_start_date"), F.col("effective_end_date")
     reason = (
         F.when(start.isNull(), F.lit("missing effective_start_date"))
@@ -96,7 +105,8 @@ def ingest_assignment_versions(spark: SparkSession, source: DataFrame, target: s
 
     tag = hashlib.sha1(target.encode()).hexdigest()[:10]
     stored, quarantine = prepare_assignment_versions(source)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ASSIGNMENT_VERSIONS.fields)
+    types = {f.name: f.dataType.simpleString() for f in ASSIGNMENT_VERSIONS.fields}
+    cols = ", ".join(f"`{c}` {types[c]}" for c in ASSIGNMENT_COLUMNS)
     history, rejected = f"staffline_assignment_versions_{tag}", f"staffline_assignment_quarantine_{tag}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {history} ({cols}) USING parquet LOCATION '{target}/history'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {rejected} ({cols}, `reason` string) USING parquet "
