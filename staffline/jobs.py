@@ -402,3 +402,10 @@ def termination_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def headcount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     stored, _ = hc.prepare_snapshot(hr_tables(spark, source_dir).headcount_rows)
     return models.headcount_forecast(stored)
+
+
+def publish_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statement published as the view ``compensation_statement_view`` with column comments."""
+    from staffline.plans.statement_view import publish_statement as publish
+
+    return publish(compensation_statement(spark, source_dir), "compensation_statement_view")

@@ -15,6 +15,7 @@ def reference_sql() -> dict[str, str]:
     out.update(refresh_sql(config.REFRESH_NOW))
     out.update(insights_sql())
     out["stream_headcount_movement"] = out["headcount_movement"]
+    out["publish_statement"] = out["compensation_statement"]
     return out
 
 
