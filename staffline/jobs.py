@@ -323,6 +323,11 @@ def payroll_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.payroll_monthly_totals(hr_tables(spark, source_dir).payroll_entries)
 
 
+def payroll_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    return insights.payroll_by_department(t.payroll_entries, t.assignment_versions)
+
+
 def unclassified_payment_elements(spark: SparkSession, source_dir: str) -> DataFrame:
     t = hr_tables(spark, source_dir)
     return insights.unclassified_payment_elements(t.payroll_entries, t.code_values)

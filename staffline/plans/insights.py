@@ -218,3 +218,26 @@ def income_by_legal_entity(total_income: DataFrame, main_assignments: DataFrame,
         F.sum("income_cal_sum_1").cast(MONEY38).alias("income_cal_1"),
         F.sum("income_eff_sum_1").cast(MONEY38).alias("income_eff_1"),
     )
+
+
+def payroll_by_department(payroll_entries: DataFrame, assignment_versions: DataFrame) -> DataFrame:
+    """Monthly pay per department, element group and currency.
+
+    Each entry is attributed to the department of its assignment's version
+    valid on the payment day (every matching version when versions overlap,
+    NULL when none). Entries are first summed per assignment, day, group and
+    currency, so the pooled assignment collapses before the join.
+    """
+    daily = payroll_entries.groupBy("assignment_id", "payment_day_dt", "element_group_name", "currency_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("amount"))
+    versions = assignment_versions.select(
+        F.col("assignment_id").alias("_asg"), "effective_start_date", "effective_end_date", "department_name",
+    ).distinct()
+    cond = ((daily.assignment_id == versions._asg) & (versions.effective_start_date <= daily.payment_day_dt)
+            & (daily.payment_day_dt <= versions.effective_end_date))
+    joined = daily.join(versions, cond, "left").withColumn("pay_month", pay_month(F.col("payment_day_dt")))
+    return joined.groupBy("pay_month", "department_name", "element_group_name", "currency_id").agg(
+        F.sum("entries").cast("long").alias("entries"),
+        F.countDistinct("assignment_id").alias("assignments"),
+        F.sum("amount").cast(MONEY38).alias("amount"),
+    )

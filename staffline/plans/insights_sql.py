@@ -110,6 +110,17 @@ WHERE effective_start_date IS NOT NULL AND effective_end_date IS NOT NULL
   AND effective_start_date <= effective_end_date"""
 
 
+PAYROLL_BY_DEPARTMENT = f"""
+SELECT {PAY_MONTH} AS pay_month, v.department_name, p.element_group_name, p.currency_id, count(*) AS entries,
+       count(DISTINCT p.assignment_id) AS assignments, CAST(sum(p.amount) AS DECIMAL(38,2)) AS amount
+FROM payroll_entries p
+LEFT JOIN (SELECT DISTINCT assignment_id, effective_start_date, effective_end_date, department_name
+           FROM assignment_versions) v
+  ON v.assignment_id = p.assignment_id AND v.effective_start_date <= p.payment_day_dt
+ AND p.payment_day_dt <= v.effective_end_date
+GROUP BY ALL"""
+
+
 def late_payroll_monitor_sql(grace_days: int = 30) -> str:
     late = f"entry_ts > CAST(last_day(payment_day_dt) + {grace_days + 1} AS TIMESTAMP)"
     return f"""
@@ -121,6 +132,7 @@ FROM payroll_entries GROUP BY ALL"""
 def insights_sql() -> dict[str, str]:
     return {
         "payroll_monthly_totals": PAYROLL_MONTHLY_TOTALS,
+        "payroll_by_department": PAYROLL_BY_DEPARTMENT,
         "stream_payroll_monthly_totals": PAYROLL_MONTHLY_TOTALS,
         "stream_late_payroll_monitor": late_payroll_monitor_sql(),
         "unclassified_payment_elements": UNCLASSIFIED_PAYMENT_ELEMENTS,
