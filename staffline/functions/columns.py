@@ -18,10 +18,6 @@ def lit_date(value: dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
-def first_of_month(c: Column) -> Column:
-    return F.trunc(c, "MM")
-
-
 def report_date(as_of: dt.date) -> dt.date:
     """R: the last day of the month before ``as_of``."""
     return as_of.replace(day=1) - dt.timedelta(days=1)

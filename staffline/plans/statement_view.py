@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from staffline.plans.windows import BASES, WINDOW_NUMBERS, suffix
 
-TABLE_COMMENT = "Total compensation per employee assignment over the report windows, in the main currency"
-
 _FIXED = {
     "login": "Employee login",
     "assignment_id": "Assignment id",
