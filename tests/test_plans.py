@@ -32,3 +32,17 @@ def test_payroll_scan_is_pruned_and_filtered(spark, data_root):
 def test_movement_has_no_python_and_no_cartesian(spark, data_root):
     text = plan_text(jobs.headcount_movement(spark, os.path.join(data_root, "sf0.001")))
     assert "EvalPython" not in text and "CartesianProduct" not in text
+
+
+def test_statement_reads_payroll_once(spark, data_root):
+    df = jobs.compensation_statement(spark, os.path.join(data_root, "sf0.001"))
+    scans = [line for line in plan_text(df).splitlines() if "FileScan" in line and "payroll_entries" in line]
+    assert len(scans) == 1
+
+
+def test_movement_plan_stays_small(spark, data_root):
+    df = jobs.headcount_movement(spark, os.path.join(data_root, "sf0.001"))
+    text = plan_text(df)
+    # The diff is computed once; what remains are the person and position-kind aggregates and one join.
+    assert text.count("Exchange ") <= 8
+    assert "headcount_rows" not in text  # everything reads the checkpointed snapshot and diff
