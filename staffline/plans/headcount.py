@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline import config
-from staffline.functions.columns import is_live, null_safe_key_id, null_safe_key_text
+from staffline.functions.columns import is_live, null_safe_key_id, null_safe_key_text, period_month_index
 from staffline.sources.schemas import SNAPSHOT_COLUMNS
 
 CALENDAR_COLUMNS = ["mth_id", "mth_desc_us", "mth_start_dt", "mth_end_dt", "year_id"]
@@ -573,8 +573,6 @@ def employment_spells(stored: DataFrame) -> DataFrame:
     Presence is first reduced to one row per (person, month), so each
     person's window holds at most one row per calendar month.
     """
-    from staffline.functions.columns import period_month_index
-
     present = (
         stored.where(is_live(F.col("data_type")) & F.col("party_id").isNotNull()
                      & (F.col("actual_headcount") > 0))
