@@ -400,8 +400,10 @@ def termination_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     stored, _ = hc.prepare_snapshot(t.headcount_rows)
     frame = models.risk_training_frame(stored, t.salary_months, t.salary_reviews, t.assignment_versions)
     frame = frame.checkpoint()  # reused by fitting, evaluation and scoring
-    model, _ = models.fit_termination_risk(frame)
-    return models.termination_risk(frame, model)
+    model, metrics = models.fit_termination_risk(frame)
+    # The hold-out quality travels with the scores, so consumers can judge the run.
+    return models.termination_risk(frame, model).withColumn(
+        "holdout_auc", F.lit(metrics["holdout_auc"]).cast("double"))
 
 
 def headcount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
