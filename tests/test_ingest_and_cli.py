@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from staffline.__main__ import available_jobs, main
 from staffline.sources.ingest import ASSIGNMENT_LEADING_COLUMNS, ingest_assignment_versions
@@ -40,3 +41,23 @@ def test_cli_lists_and_runs_jobs(spark, data_root, scratch, capsys):
     out = f"{scratch}/report"
     assert main(["payroll_monthly_totals", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_payroll_ingest_maps_empty_text_to_null(spark, scratch):
+    from staffline.sources.ingest import ingest_payroll_entries, payroll_quarantine
+    from staffline.sources.schemas import PAYROLL_ENTRIES
+
+    d, ts = dt.date(2024, 3, 5), dt.datetime(2024, 3, 6, 10, 0)
+    # Payroll lines made up for the test: blanks, a missing amount and untouched spacing.
+    rows = [(1, d, 10, "", "Budgetary Control Bonus", " Премия  разовая ", "", ts),
+            (2, d, None, "RUB", "", "x", "N", ts),
+            (3, None, 5, "RUB", "g", "y", "Y", ts)]
+    df = spark.createDataFrame([(a, b, None if c is None else Decimal(c), *rest) for a, b, c, *rest in rows],
+                               PAYROLL_ENTRIES)
+    df.coalesce(1).write.parquet(f"{scratch}/in/batch1")
+    stored = ingest_payroll_entries(spark, f"{scratch}/in/*", f"{scratch}/store").collect()
+    assert len(stored) == 1
+    r = stored[0]
+    assert (r.currency_id, r.tax, r.element_name) == (None, None, " Премия  разовая ")
+    reasons = sorted(x.reason for x in payroll_quarantine(spark, f"{scratch}/store").collect())
+    assert reasons == ["missing amount", "missing payment_day_dt"]
