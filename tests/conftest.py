@@ -14,6 +14,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The copy of the tables with NULLs and repeats when present, else the smallest scale."""
+    odd = os.path.join(data_root, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from staffline.session import local_session

@@ -15,8 +15,8 @@ CORE = ["compensation_statement", "headcount_movement", "refresh_headcount", "to
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_on_odd_rows(spark, data_root, name):
-    folder = os.path.join(data_root, "odd")
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    folder = odd_dir
     got = rows_of_spark(job(name)(spark, folder))
     want = rows_of_duck(duck(folder), SQL[name])
     assert not diff(got, want), diff(got, want)

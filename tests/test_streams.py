@@ -42,8 +42,8 @@ def test_payroll_stream_restart(spark, data_root, scratch):
     assert rows_of_spark(late) == rows_of_spark(pay_stream.payroll_late_monitor_batch(t.payroll_entries))
 
 
-def test_payroll_ingest_is_exactly_once(spark, data_root, scratch):
-    t = hr_tables(spark, os.path.join(data_root, "odd"))
+def test_payroll_ingest_is_exactly_once(spark, odd_dir, scratch):
+    t = hr_tables(spark, odd_dir)
     split_files(t.payroll_entries, "entry_ts", f"{scratch}/in", 3)
     first = ingest.ingest_payroll_entries(spark, f"{scratch}/in/*", f"{scratch}/store", files_per_batch=1).count()
     again = ingest.ingest_payroll_entries(spark, f"{scratch}/in/*", f"{scratch}/store").count()
