@@ -21,6 +21,8 @@ aggregate per (P, person), everything the cause rules need.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,8 +150,10 @@ def _diff(stored: DataFrame, targets: DataFrame) -> DataFrame:
     that side is missing).
     """
     t = F.broadcast(targets)
+    if KEY_ID not in stored.columns:
+        stored = with_match_key(stored)
     cur = (
-        with_match_key(stored)
+        stored
         .join(t, "period_name", "left_semi")
         .select(
             F.col("period_name").alias("_p"), F.col(KEY_ID), F.col(KEY_TEXT),
@@ -157,7 +161,7 @@ def _diff(stored: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     prv = (
-        with_match_key(stored)
+        stored
         .join(t.where("q_loaded").select(F.col("prev_period_name").alias("period_name"),
                                          F.col("period_name").alias("_p")), "period_name")
         .select("_p", KEY_ID, KEY_TEXT, F.struct(*SNAPSHOT_COLUMNS).alias("prv"))
@@ -325,6 +329,21 @@ def _position_kinds(moves: DataFrame, position_statuses: DataFrame) -> DataFrame
     )
 
 
+@contextmanager
+def _co_partition_on_subset(spark):
+    """Within the block, join sides partitioned on a subset of the join keys need no shuffle."""
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 class Movement:
     """Lazily built pieces of the movement of a set of periods.
 
@@ -342,7 +361,13 @@ class Movement:
         diff = _diff(stored, self.targets)
         # The diff feeds the movement rows, the person causes and the position
         # kinds; a reliable checkpoint computes the join once for all three.
-        self._diff = diff.checkpoint(eager=True) if materialize else diff
+        if KEY_ID in stored.columns:
+            # A snapshot stored bucketed by match key: let the join on
+            # (period, key) use the buckets instead of shuffling both months.
+            with _co_partition_on_subset(stored.sparkSession):
+                self._diff = diff.checkpoint(eager=True) if materialize else diff
+        else:
+            self._diff = diff.checkpoint(eager=True) if materialize else diff
 
     def rows(self) -> DataFrame:
         """Delta rows plus reversal rows, before causes (with helper columns)."""
