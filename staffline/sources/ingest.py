@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staffline.functions.columns import empty_to_null, month_id
 from staffline.sources.schemas import ASSIGNMENT_VERSIONS, PAYROLL_ENTRIES
@@ -78,8 +78,9 @@ def stored_payroll_entries(spark: SparkSession, target: str) -> DataFrame:
 
 
 def payroll_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(StructType(PAYROLL_ENTRIES.fields).add("reason", "string")) \
-        .parquet(f"{target}/quarantine")
+    # A new field list: the shared table schema must not change.
+    schema = StructType([*PAYROLL_ENTRIES.fields, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(f"{target}/quarantine")
 
 
 def prepare_assignment_versions(source: DataFrame) -> tuple[DataFrame, DataFrame]:
