@@ -19,7 +19,7 @@ WHITE[[0x20, *range(0x09, 0x0E)]] = True
 #: As above, with ASCII punctuation as separators too; letters outside ASCII stay.
 NOT_ALNUM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 1 << 64, 256, np.uint64)
@@ -42,12 +42,11 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 output bits."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    """Spread the input bits over the output; different inputs stay different."""
+    x = x ^ (x >> np.uint64(32))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(29)
+    return x
 
 
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +82,20 @@ def range_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mix((prefix[end] - prefix[start]) * powers(_INVERSE, len(prefix))[start] + (end - start).astype(np.uint64))
 
 
+def rolling(prefix: np.ndarray, length: int) -> np.ndarray:
+    """From prefix sums: the hash of every ``length`` consecutive values; one for each start."""
+    if len(prefix) <= length:
+        return np.zeros(0, np.uint64)
+    out = prefix[length:] - prefix[:-length]
+    out *= powers(_INVERSE, len(out))
+    return mix(out)
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """Hash of every ``length`` consecutive values; one for each start."""
-    if len(values) < length:
-        return np.zeros(0, np.uint64)
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(_BASE, len(values)), out=prefix[1:])
-    return mix((prefix[length:] - prefix[:-length]) * powers(_INVERSE, len(prefix) - length))
+    return rolling(prefix, length)
 
 
 class Words:
