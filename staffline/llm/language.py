@@ -107,7 +107,8 @@ def identify(rows: DataFrame, languages: list[str], table: np.ndarray) -> DataFr
 
     A null in declared, suffix or host adds no evidence of its kind; a row without any
     evidence gets the whole table's most common language. Returns key, language (UNKNOWN for
-    text unlike any known language), posterior and text_language.
+    text unlike any known language), posterior and text_language, which is UNKNOWN
+    for a text of fewer than three bytes too.
     """
     count = len(languages)
     scored = rows.select("key", F.lower("declared").alias("declared"), "suffix", "host", "text")
@@ -134,7 +135,9 @@ def identify(rows: DataFrame, languages: list[str], table: np.ndarray) -> DataFr
     def pick(values: Column) -> Column:
         return F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
 
-    return best.select("key", pick(F.col("posteriors")).alias("language"), F.array_max("posteriors").alias("posterior"), pick(F.col("scores")).alias("text_language"))
+    by_text = F.when(F.array_max("scores") == 0, UNKNOWN).otherwise(pick(F.col("scores")))
+
+    return best.select("key", pick(F.col("posteriors")).alias("language"), F.array_max("posteriors").alias("posterior"), by_text.alias("text_language"))
 
 
 def identify_pages(pages: DataFrame, docs: DataFrame) -> DataFrame:
@@ -153,6 +156,16 @@ def identify_pages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     return found.withColumnRenamed("key", "page_id")
 
 
+def identify_documents(docs: DataFrame) -> DataFrame:
+    """Language of documents (doc_id, text, lang, source): lang is what they declare, source their host.
+
+    Returns doc_id, language, posterior and
+    text_language for each input row.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.col("text").cast("string").alias("text"), F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
+    return identify(rows, *train_text_model(docs)).withColumnRenamed("key", "doc_id")
+
+
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every page, from its text, markup, address and host."""
     return identify_pages(spark.read.parquet(f"{source_dir}/pages.parquet"), spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -19,6 +19,8 @@ collide, one in a thousand runs at 10**8 words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -145,7 +147,7 @@ def _without(table: pa.Table, removed: np.ndarray, first: np.ndarray, layout: bo
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(np.concatenate(ends)), pa.py_buffer(np.concatenate(parts) if parts else b"")).cast(pa.string())
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layout: bool = True, shard_bytes: int = S.SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layout: bool = True, carry: Sequence[str] = (), shard_bytes: int = S.SHARD_BYTES) -> DataFrame:
     """Each document without the words that a window copied from earlier text covers.
 
     ``docs`` needs doc_id and text; other columns are ignored. Earlier means a
@@ -153,13 +155,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layo
     share an id count in the order of their texts. Windows are judged on the input,
     not on what is left. Returns a row for each input row: doc_id, n_words,
     n_removed, text (in its old layout, or as words joined by single spaces) and
-    factors: runs of copied words with a document that has them earlier. A null
+    factors: runs of copied words with a document that has them earlier; then the
+    columns of ``docs`` named in ``carry``. A null
     or blank text has no words and gives an empty text.
     """
     if not 0 < seed <= window:
         raise ValueError("seed must be between 1 and window words")
     count = S.shard_count(docs, shard_bytes)
-    dealt = S.deal(docs, count)
+    dealt = S.deal(docs, count, carry)
 
     def ask_seeds(table: pa.Table) -> pa.Table:
         return S.messages(_Windows(table, window, seed).seeds()[0], None, S.shard_of(table), count)
@@ -185,11 +188,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layo
                 "text": _without(table, removed, windows.first, layout),
                 "factors": pa.array(_factors(windows, copied, source), pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("source_doc_id", pa.int64())]))),
             }
+            | ({"carried": table["carried"]} if carry else {})
         )
 
     shared = S.by_bucket(S.by_shard(dealt, ask_seeds, S.MESSAGE), _shared_seeds, "shard int, bucket int, shared binary")
     earliest = S.by_bucket(S.with_answers(dealt, shared, ask_sources, S.MESSAGE), _earliest, "shard int, keys binary, sources binary")
-    return S.with_answers(dealt, earliest, parse, f"doc_id bigint, n_words bigint, n_removed bigint, text string, factors {FACTOR}")
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, text string, factors {FACTOR}"
+    if not carry:
+        return S.with_answers(dealt, earliest, parse, schema)
+    found = S.with_answers(dealt, earliest, parse, f"{schema}, carried {dealt.schema['carried'].dataType.simpleString()}")
+    return found.select("doc_id", "n_words", "n_removed", "text", "factors", "carried.*")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ a recomputation only.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,10 @@ def shard_count(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
     return max(1, math.ceil(total / shard_bytes))
 
 
-def deal(docs: DataFrame, shards: int) -> DataFrame:
-    """doc_id, text and shard; rows of one id share a shard."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(shards)).cast("int").alias("shard"))
+def deal(docs: DataFrame, shards: int, carry: Sequence[str] = ()) -> DataFrame:
+    """doc_id, text and shard, and the columns in ``carry`` as one; rows of one id share a shard."""
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    return docs.select(*carried, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(shards)).cast("int").alias("shard"))
 
 
 def in_order(table: pa.Table) -> pa.Table:
