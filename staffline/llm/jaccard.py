@@ -5,9 +5,11 @@ pivots drawn from the documents cannot part a whole corpus: every document would
 lie near every border. Regions therefore come in two steps.
 
 1. Coarse regions. The shingles of a document are dealt into parts by hash. Two
-   linked sets differ in fewer shingles than there are parts, so one part is equal
-   in both; documents that share a part's content lie in one region. Sets are
+   linked sets differ in fewer shingles than they fill parts, so one filled part is
+   equal in both; documents that share a part's content lie in one region. Sets are
    compared within size classes, and a document near a class border joins both.
+   Shingles that a sample shows to be common are not dealt: without them linked sets
+   differ no more, and passages that many documents quote join no regions.
 2. Voronoi cells. Inside a region documents are compared with pivots. By the triangle
    inequality only documents whose distances to a pivot differ by at most the radius
    can be linked, and those linked to one pivot are connected already. A region of
@@ -19,6 +21,8 @@ Every comparison is exact, and none is left out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +33,17 @@ from staffline.llm.components import components
 from staffline.llm.tokens import inside, mix, run_hashes, word_hashes
 
 #: Ratio between the bounds of neighbouring size classes.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 2
 
 #: Documents of one region compared in one task.
-BLOCK = 2000
+BLOCK = 5000
 
 #: Pivots that the blocks of a large region share.
 PIVOTS = 8
 
+#: Documents in the sample, and how many of them make a shingle common. Results don't depend on it.
+SAMPLE_DOCUMENTS, COMMON_IN = 5000, 4
+
 SETS = "doc_id bigint, region bigint, shingles binary"
 
 
@@ -74,14 +81,29 @@ def size_classes(largest: int, percent: int) -> list[tuple[int, int, int]]:
     out, low = [], 1
     while low <= largest:
         top = max(low, int(low * CLASS_RATIO) - 1)
-        out.append((low, top * 100 // percent, top * (100 - percent) // percent + 1))
+        most = top * (100 - percent) // percent
+        # An eighth more parts than needed, as some stay empty.
+        out.append((low, top * 100 // percent, most + most // 8 + 2 if most else 1))
         low = top + 1
     return out
 
 
-def region_keys(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of shingles that several documents of a bounded sample have."""
+
+    def each(batch: pa.RecordBatch) -> pa.Table:
+        return pa.table({"shingle": shingle_sets(batch["text"], words)[0].view(np.int64)})
+
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    counts = sample.select("text").mapInArrow(S.batches(each), "shingle bigint").groupBy("shingle").count()
+    return np.sort(np.array([r.shingle for r in counts.where(F.col("count") >= COMMON_IN).select("shingle").collect()], np.int64).view(np.uint64))
+
+
+def region_keys(found: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which linked sets share one at least, and the text of each."""
     size = np.diff(first)
+    usual = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found if len(common) else np.zeros(len(found), bool)
     keys, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     spread = mix(found + np.uint64(0x632BE59BD9B4E019))
     for number, (low, high, parts) in enumerate(size_classes(int(size.max(initial=0)), percent)):
@@ -91,31 +113,54 @@ def region_keys(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         n = size[mine]
         at = np.arange(int(n.sum())) + np.repeat(first[mine] - np.append(0, np.cumsum(n)[:-1]), n)
         row = np.repeat(np.arange(len(mine)), n)
+        at, row = at[~usual[at]], row[~usual[at]]
         part = ((spread[at] >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
         cell = row * parts + part
         held = np.bincount(cell, minlength=len(mine) * parts) > 0
         order = np.argsort(cell, kind="stable")
-        total = np.add.reduceat(spread[at][order], np.append(0, np.cumsum(np.bincount(cell, minlength=len(held))[held])[:-1]))
+        total = np.add.reduceat(spread[at][order], np.append(0, np.cumsum(np.bincount(cell, minlength=len(held))[held])[:-1])) if len(at) else spread[:0]
         cells = np.flatnonzero(held)
         keys.append(mix(total + mix((cells % parts + 1).astype(np.uint64) * np.uint64(1 << 20) + np.uint64(number))))
         texts.append(mine[cells // parts])
-        # Two sets may agree in an empty part only; then both have one, and share one of their first shingles.
-        gaps = np.flatnonzero(~held.reshape(-1, parts).all(axis=1))
-        for text in mine[gaps].tolist():
-            shingles = found[first[text] : first[text + 1]]
+        # Sets that fill too few parts may differ in each of them. If both do, they share one of their first shingles.
+        filled = held.reshape(-1, parts).sum(axis=1)
+        for text in mine[filled <= n * (100 - percent) // percent].tolist():
+            shingles, late = found[first[text] : first[text + 1]], usual[first[text] : first[text + 1]]
+            shingles = np.concatenate([shingles[~late], shingles[late]])
             lead = shingles[: len(shingles) - -(-len(shingles) * percent // 100) + 1]
             keys.append(mix(lead ^ np.uint64(number + 1)))
             texts.append(np.full(len(lead), text))
     return np.concatenate(keys), np.concatenate(texts)
 
 
+def _send(keys: np.ndarray, docs: np.ndarray, shard: int, buckets: int) -> pa.Table:
+    """Sorted keys cut into buckets by their leading bits, then in the order of documents, which packs well.
+
+    Their last 32 bits do: the few documents that meet by chance are told apart later.
+    """
+    bucket = np.searchsorted(S.bucket_bounds(buckets), keys, "right") - 1
+    order = np.lexsort((docs, bucket))
+    keys, docs, bucket = keys[order].astype(np.uint32), docs[order], bucket[order]
+    begin = np.flatnonzero(np.append(True, np.diff(bucket) > 0)[: len(keys)])
+    rows = list(zip(begin.tolist(), [*begin[1:].tolist(), len(keys)], strict=True)) if len(keys) else []
+    return pa.table(
+        {
+            "bucket": pa.array(bucket[begin], pa.int32()),
+            "shard": pa.array([shard] * len(rows), pa.int32()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in rows], pa.binary()),
+            "extra": pa.array([docs[a:b].tobytes() for a, b in rows], pa.binary()),
+        }
+    )
+
+
 def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> DataFrame:
     """Rows (kind, a, b): kind 0 says that documents a and b share a region, kind 1 that document a has b shingles."""
     count = S.shard_count(docs, shard_bytes)
+    common = common_shingles(docs, words)
 
     def ask(table: pa.Table) -> pa.Table:
         found, first = shingle_sets(table["text"], words)
-        keys, text = region_keys(found, first, percent)
+        keys, text = region_keys(found, first, percent, common)
         ids = S.ids_of(table)
         order = np.lexsort((text, keys))
         keys, doc = keys[order], ids[text[order]]
@@ -131,12 +176,12 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
                 "extra": pa.array([pairs[1].tobytes(), np.diff(first).astype(np.int64).tobytes()], pa.binary()),
             }
         )
-        return pa.concat_tables([S.messages(keys[new], doc[new], shard, count), own])
+        return pa.concat_tables([_send(keys[new], doc[new], shard, count), own])
 
     def meet(table: pa.Table) -> pa.Table:
         own = {kind: table.filter(pa.compute.equal(table["shard"], kind)) for kind in (-1, -2)}
         table = table.filter(pa.compute.greater_equal(table["shard"], 0))
-        keys, docs = S.unpack(table, "keys", np.uint64)[0], S.unpack(table, "extra", np.int64)[0]
+        keys, docs = S.unpack(table, "keys", np.uint32)[0], S.unpack(table, "extra", np.int64)[0]
         order = np.lexsort((docs, keys))
         keys, docs = keys[order], docs[order]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
@@ -161,9 +206,10 @@ def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = N
     radius = 1 - percent / 100 + 1e-9
     pivots: list[np.ndarray] = []
     mark = np.zeros(len(values), bool)
+    partners = _partners(codes, first, percent)
     out = []
     for i in np.arange(len(sets)) if loose is None else np.flatnonzero(loose):
-        near = (group != group[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
+        near = partners(i) & (group != group[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
         if loose is None:
             near[:i] = False
         for distance in pivots:
@@ -179,7 +225,7 @@ def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = N
             both = both[at]
         else:
             at = np.flatnonzero(near)
-            both = np.array([np.count_nonzero(mark[codes[first[j] : first[j + 1]]]) for j in at.tolist()])
+            both = np.add.reduceat(mark[codes].astype(np.int64), first[:-1])[at] if len(at) > 200 else np.array([np.count_nonzero(mark[codes[first[j] : first[j + 1]]]) for j in at.tolist()])
         mark[mine] = False
         linked = at[100 * both >= percent * (size[at] + size[i] - both)]
         if len(linked):
@@ -188,6 +234,30 @@ def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = N
     return out
 
 
+def _partners(codes: np.ndarray, first: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """For a set: the sets that have one of the few shingles, rarest first, of which a linked set shares one."""
+    size = np.diff(first)
+    row = np.repeat(np.arange(len(size)), size)
+    count = np.bincount(codes)
+    order = np.lexsort((codes, count[codes], row))
+    lead = np.arange(len(codes)) - first[row] <= size[row] - -(-size[row] * percent // 100)
+    code, of = codes[order][lead], row[lead]
+    shared = count[code] > 1
+    code, of = code[shared], of[shared]
+    begin = np.searchsorted(of, np.arange(len(size) + 1))
+    turn = np.argsort(code, kind="stable")
+    holder = of[turn]
+    low, high = np.searchsorted(code[turn], code, "left"), np.searchsorted(code[turn], code, "right")
+
+    def find(i: int) -> np.ndarray:
+        out = np.zeros(len(size), bool)
+        for a, b in set(zip(low[begin[i] : begin[i + 1]].tolist(), high[begin[i] : begin[i + 1]].tolist(), strict=True)):
+            out[holder[a:b]] = True
+        return out
+
+    return find
+
+
 def _compare(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each cell of members (cell, doc_id, shingles, loose, known)."""
 
