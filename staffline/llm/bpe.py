@@ -27,6 +27,9 @@ SKIP_ONE_IN = 8
 
 ROLL_BYTES = 3
 
+#: Chunks encoded in one call; the tokenizer's results take far more room than the ids.
+ENCODE_AT_ONCE = 20_000
+
 #: First bytes of characters that are never white space, but for "<", which may begin a special token.
 _LEADS = np.zeros(256, bool)
 _LEADS[0x21:0x7F] = True
@@ -95,10 +98,14 @@ def encode_texts(column: pa.Array | pa.ChunkedArray, path: str, skip_one_in: int
         keys[i:j] = range_hashes(prefix_hashes(data[offsets[a] : offsets[b]]), start[i:j] - offsets[a], end[i:j] - offsets[a])
     _, first, back = np.unique(keys, return_index=True, return_inverse=True)
     raw = data.tobytes()
-    found = _tokenizer(path).encode_batch_fast([raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)], add_special_tokens=False) if len(first) else []
-    ids = [x.ids for x in found]
-    size = np.array([len(x) for x in ids], np.int64)
-    flat = np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))
+    ids, size = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for k in range(0, len(first), ENCODE_AT_ONCE):
+        rows = first[k : k + ENCODE_AT_ONCE]
+        found = _tokenizer(path).encode_batch_fast([raw[a:b].decode() for a, b in zip(start[rows].tolist(), end[rows].tolist(), strict=True)], add_special_tokens=False)
+        ids += [np.array(x.ids, np.int32) for x in found]
+        size.append(np.array([len(x) for x in found], np.int64))
+        ids = [np.concatenate(ids)]
+    flat, size = ids[0], np.concatenate(size)
     at = np.append(0, np.cumsum(size))
     tokens = flat[_ranges(at[back], size[back])] if len(back) else flat
     ends = np.append(0, np.cumsum(size[back] if len(back) else size))[np.searchsorted(start, offsets)]
@@ -133,7 +140,7 @@ def encode(docs: DataFrame, tokenizer: str, skip_one_in: int = SKIP_ONE_IN) -> D
     def work(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({"doc_id": batch["doc_id"], "token_ids": encode_texts(batch["text"], tokenizer, skip_one_in)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(S.batches(work, 8 << 20), "doc_id bigint, token_ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(S.batches(work, 4 << 20), "doc_id bigint, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -142,7 +149,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({"doc_id": batch["doc_id"], "token_ids": batch["token_ids"], "text": decode_ids(batch["token_ids"], tokenizer)})
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(S.batches(work, 8 << 20), "doc_id bigint, token_ids array<int>, text string")
+    return encoded.select("doc_id", "token_ids").mapInArrow(S.batches(work, 4 << 20), "doc_id bigint, token_ids array<int>, text string")
 
 
 def default_tokenizer() -> str:

@@ -274,6 +274,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([int(x[0]) for x in pairs], pa.int64()), "b": pa.array([int(x[1]) for x in pairs], pa.int64())})
 
     # Small cells share a task's call; cells of a large region are too many to matter.
+    members = members.select("cell", "doc_id", "shingles", "loose", "known")
     return members.withColumn("call", F.pmod(F.xxhash64("cell"), F.lit(512))).groupBy("call").applyInArrow(lambda t: link(t.drop_columns("call")), "a bigint, b bigint")
 
 
@@ -292,46 +293,46 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = _regions(docs, words, percent, shard_bytes).checkpoint()
     null = F.lit(-(1 << 63))
-    regions = components(found.where((F.col("kind") == 0) & (F.col("b") != null) & (F.col("a") != null)).select("a", "b")).checkpoint()
+    regions = components(found.where((F.col("kind") == 0) & (F.col("b") != null) & (F.col("a") != null)).select("a", "b"))
+    regions = S.written(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
 
     def sets_of(batch: pa.RecordBatch) -> pa.Table:
         found, first = shingle_sets(batch["text"], words)
         return pa.table({"doc_id": batch["doc_id"], "region": batch["region"], "shingles": pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
 
-    sets = docs.join(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")), "doc_id").mapInArrow(S.batches(sets_of), SETS)
+    sets = docs.join(regions, "doc_id").mapInArrow(S.batches(sets_of), SETS)
     sets = sets.where("length(shingles) > 0").withColumn("content", F.md5("shingles")).checkpoint()
     first = sets.groupBy("region", "content").agg(F.min("doc_id").alias("first"))
     copies = sets.select("region", "content", "doc_id").join(first, ["region", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    single = sets.join(first.select("region", "content", F.col("first").alias("doc_id")), ["region", "content", "doc_id"], "left_semi")
-    blocks = first.groupBy("region").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    dealt = single.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    pivots = dealt.where("blocks > 1").groupBy("region", F.pmod(F.xxhash64("content"), F.lit(PIVOTS)).alias("k")).agg(F.min("doc_id").alias("doc_id")).select("region", "doc_id")
-    shared = dealt.join(pivots, ["region", "doc_id"], "left_semi").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = dealt.union(shared.select(dealt.columns)).dropDuplicates(["region", "block", "doc_id"])
-    cells = cells.select(F.xxhash64("region", "block").alias("cell"), "doc_id", "shingles", F.lit(True).alias("loose"), F.col("doc_id").alias("known"))
-    links = _compare(cells, percent).union(copies.where("a != b")).checkpoint()
+    blocks = first.groupBy("region").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = first.withColumnRenamed("first", "doc_id").join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    pivots = members.where("blocks > 1").groupBy("region", F.pmod(F.xxhash64("content"), F.lit(PIVOTS)).alias("k")).agg(F.min_by(F.struct("doc_id", "content", "blocks"), "content").alias("pivot"))
+    shared = pivots.select("region", "pivot.*").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = members.select("region", "block", "doc_id", "content").union(shared.select("region", "block", "doc_id", "content")).distinct()
+    cells = cells.select(F.xxhash64("region", "block").alias("cell"), "doc_id", "content", F.lit(True).alias("loose"), F.col("doc_id").alias("known"))
+    sets = sets.select("doc_id", "content", "shingles")
+    links = _compare(cells.join(sets, ["doc_id", "content"]), percent).union(copies.where("a != b")).checkpoint()
     groups = components(links)
     if not blocks.where("blocks > 1").isEmpty():
-        groups = groups.checkpoint()
-        links = links.union(_across_blocks(dealt.where("blocks > 1"), groups, block, percent))
-        groups = components(links)
+        cells = _across_blocks(members.where("blocks > 1"), groups.checkpoint(), block)
+        groups = components(links.union(_compare(cells.join(sets, ["doc_id", "content"]), percent)))
     sizes = found.where("kind = 1").select(F.when(F.col("a") != null, F.col("a")).alias("doc_id"), F.col("b").alias("n_shingles"))
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _across_blocks(dealt: DataFrame, groups: DataFrame, block: int, percent: int) -> DataFrame:
-    """Links of documents outside their region's largest group with any other block's documents."""
-    known = dealt.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id"))
+def _across_blocks(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+    """Cells in which documents outside their region's largest group meet every block."""
+    known = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id"))
     largest = known.groupBy("region", "known").count().groupBy("region").agg(F.max_by("known", "count").alias("largest"))
     known = known.join(largest, "region").withColumn("loose", F.col("known") != F.col("largest"))
     turns = known.where("loose").groupBy("region").agg(F.ceil(F.count("*") / block).cast("int").alias("turns"))
     known = known.join(turns, "region")
-    turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("turns")).cast("int")
-    columns = ["region", "block", "turn", "doc_id", "shingles", "loose", "known"]
+    columns = ["region", "block", "turn", "doc_id", "content", "known", "loose"]
     every = known.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).withColumn("loose", F.lit(False)).select(columns)
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("turns")).cast("int")
     loose = known.where("loose").withColumn("turn", turn).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(columns)
-    cells = loose.union(every).groupBy("region", "block", "turn", "doc_id").agg(F.max("loose").alias("loose"), F.first("known").alias("known"), F.first("shingles").alias("shingles"))
-    return _compare(cells.select(F.xxhash64("region", "block", "turn").alias("cell"), "doc_id", "shingles", "loose", "known"), percent)
+    cells = loose.union(every).groupBy(columns[:-1]).agg(F.max("loose").alias("loose"))
+    return cells.select(F.xxhash64("region", "block", "turn").alias("cell"), "doc_id", "content", "loose", "known")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ a recomputation only.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -35,6 +36,16 @@ def deal(docs: DataFrame, shards: int, carry: Sequence[str] = ()) -> DataFrame:
     return docs.select(*carried, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(shards)).cast("int").alias("shard"))
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows from files below spark.checkpoint.dir, whose size tells Spark whether a join may broadcast them."""
+    spark = rows.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    rows.write.parquet(path := f"{folder}/rows-{uuid.uuid4().hex}")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_order(table: pa.Table) -> pa.Table:
     """By id (null first), then text: the same order whenever a task runs again."""
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]) if table.num_rows > 1 else table
