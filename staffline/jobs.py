@@ -364,8 +364,7 @@ def approx_salary_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
 # --------------------------------------------------------------------------
 
 def ingest_payroll_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.ingest_payroll_entries(spark, source_dir, new_run_dir(spark, "payroll_ingest"),
-                                         file_glob="payroll_entries.parquet")
+    return ingest.ingest_payroll_entries(spark, f"{source_dir}/payroll_entries.parquet*", new_run_dir(spark, "payroll_ingest"))
 
 
 def ingest_assignment_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,20 +373,17 @@ def ingest_assignment_versions(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_payroll_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pay_stream.stream_payroll_monthly_totals(spark, source_dir, new_run_dir(spark, "payroll_totals"),
-                                                    file_glob="payroll_entries.parquet")
+    return pay_stream.stream_payroll_monthly_totals(spark, f"{source_dir}/payroll_entries.parquet*", new_run_dir(spark, "payroll_totals"))
 
 
 def stream_late_payroll_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pay_stream.stream_late_payroll_monitor(spark, source_dir, new_run_dir(spark, "late_payroll"),
-                                                  file_glob="payroll_entries.parquet")
+    return pay_stream.stream_late_payroll_monitor(spark, f"{source_dir}/payroll_entries.parquet*", new_run_dir(spark, "late_payroll"))
 
 
 def stream_headcount_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     t = hr_tables(spark, source_dir)
-    return hc_stream.stream_headcount_movement(spark, source_dir, new_run_dir(spark, "headcount_stream"),
-                                               t.ledger_periods, t.position_statuses,
-                                               file_glob="headcount_rows.parquet")
+    return hc_stream.stream_headcount_movement(spark, f"{source_dir}/headcount_rows.parquet*", new_run_dir(spark, "headcount_stream"),
+                                               t.ledger_periods, t.position_statuses)
 
 
 # --------------------------------------------------------------------------

@@ -263,8 +263,13 @@ class Statement:
             h = self._horizon() or (self.r, self.r)
             joined = interval_join(keyed, on_day, rates, "conversion_day", "conversion_day_to", keys, h[0], h[1],
                                    how="left")
+        # Whole and fractional part apart: one product of all digits would exceed a decimal's 38.
+        scale = int(amount_type.rstrip(")").split(",")[1])
+        exact = f"decimal(37,{scale + 8})"
+        whole = F.when(F.col(amount) < 0, F.ceil(amount)).otherwise(F.floor(amount)).cast("decimal(19,0)")
+        part = (F.col(amount) % 1).cast(f"decimal({scale + 1},{scale})")
         value = F.when(F.col("_same"), F.col(amount).cast(out_type)).otherwise(
-            (F.col(amount).cast(amount_type) * F.col("rate")).cast(out_type))
+            ((whole * F.col("rate")).cast(exact) + (part * F.col("rate")).cast(exact)).cast(out_type))
         return joined.where(F.col("_same") | F.col("rate").isNotNull()).withColumn(amount, value) \
             .select(*df.columns)
 
@@ -445,8 +450,9 @@ class Statement:
             .distinct()
             .select("assignment_id", "login", "assignment_status_name", "person_id")
         )
+        # Only columns in use: lines of one loan may differ in the others.
         loan_cols = ["loan_id", "person_id", "loan_type_name", "loan_contr_day_dt", "additional_agreement_day_dt",
-                     "loan_contract_number", "loan_amount", "currency_id", "loan_month"]
+                     "loan_amount", "currency_id"]
         start_ok = (F.col("loan_contr_day_dt") >= lit_date(h[0])) if h else F.lit(False)
         loans = self.t.loan_lines.select(*loan_cols).where(
             (F.col("loan_type_name") != config.NO_DATA_LABEL) & start_ok).distinct()

@@ -261,7 +261,7 @@ FROM (SELECT DISTINCT * FROM assignment_versions
       WHERE effective_start_date <= {T} AND {T} <= effective_end_date AND irc_flag = 0
         AND people_group_id IN (10, 11, 12) AND login IN (SELECT login FROM active_employees)) a
 JOIN (SELECT DISTINCT loan_id, person_id, loan_type_name, loan_contr_day_dt, additional_agreement_day_dt,
-             loan_contract_number, loan_amount, currency_id, loan_month
+             loan_amount, currency_id
       FROM loan_lines CROSS JOIN window_horizon h
       WHERE loan_type_name <> 'Нет данных' AND loan_contr_day_dt >= h.horizon_start) l
   ON l.person_id = a.person_id"""

@@ -311,12 +311,14 @@ def _position_kinds(moves: DataFrame, position_statuses: DataFrame) -> DataFrame
     """Replacement or new position per (P, person), from statuses valid at month end."""
     posts = (
         moves.where(F.col("party_id").isNotNull())
-        .select(F.col("period_name"), "party_id", "assignment_id", "position_id", "mth_end_dt")
+        .select(F.col("period_name"), "party_id", "assignment_id", "position_id")
         .distinct()
+        # The period's own month end: a row's may be wrong.
+        .withColumn("month_end", F.last_day(F.try_to_timestamp(F.concat("period_name", F.lit("-01")), F.lit("yyyy-MM-dd"))))
     )
     st = position_statuses.select("assignment_id", "position_id", "bp_status_code", "date_from", "date_to")
     matched = posts.join(st, ["assignment_id", "position_id"]).where(
-        (F.col("date_from") <= F.col("mth_end_dt")) & (F.col("mth_end_dt") <= F.col("date_to")))
+        (F.col("date_from") <= F.col("month_end")) & (F.col("month_end") <= F.col("date_to")))
     hit = F.instr(F.upper(F.col("bp_status_code")), config.REPLACEMENT_MARKER)
     return (
         matched.groupBy("period_name", "party_id")

@@ -98,8 +98,8 @@ def overlapping_assignment_versions(assignment_versions: DataFrame) -> DataFrame
     bucketed by the months they cover, so only nearby versions are compared,
     never every pair of an assignment's history.
     """
-    rows = assignment_versions.distinct().where(
-        F.col("effective_start_date").isNotNull() & F.col("effective_end_date").isNotNull())
+    # A version that ends before it starts covers no day.
+    rows = assignment_versions.distinct().where(F.col("effective_start_date") <= F.col("effective_end_date"))
     ident = F.struct(*[F.col(c) for c in assignment_versions.columns])
     versions = rows.select("assignment_id", "effective_start_date", "effective_end_date", ident.alias("_id"))
     span = versions.agg(F.min("effective_start_date").alias("lo"), F.max("effective_start_date").alias("hi")) \

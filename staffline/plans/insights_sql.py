@@ -41,7 +41,8 @@ SELECT rate_type, from_currency_id, to_currency_id, rate_day,
 FROM cov WHERE n <> 1"""
 
 OVERLAPPING_ASSIGNMENT_VERSIONS = """
-WITH v AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM assignment_versions))
+WITH v AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM assignment_versions
+  WHERE effective_start_date <= effective_end_date))
 SELECT a.assignment_id,
   CASE WHEN a.effective_start_date < b.effective_start_date OR (a.effective_start_date = b.effective_start_date
             AND a.effective_end_date <= b.effective_end_date) THEN a.effective_start_date ELSE b.effective_start_date END

@@ -140,23 +140,25 @@ def termination_risk(frame: DataFrame, model) -> DataFrame:
     )
 
 
-def headcount_forecast(stored: DataFrame, history_months: int = 24, horizon: int = 12) -> DataFrame:
+def headcount_forecast(stored: DataFrame, history_months: int | None = None, horizon: int = 12) -> DataFrame:
     """Linear-trend forecast of live headcount per department for the next ``horizon`` months.
 
-    The least-squares line of each department's last ``history_months``
-    months is computed from sums (n, sum x, sum y, sum xy, sum xx), so the fit
+    The least-squares line of each department's months (all since the first of
+    any department, or the last ``history_months``) is computed from sums (n, sum x, sum y, sum xy, sum xx), so the fit
     is one aggregate; months without rows count as zero headcount.
     """
     live = stored.where(is_live(F.col("data_type")))
     monthly = live.groupBy("leaf_dep_name", period_month_index(F.col("period_name")).alias("m")) \
         .agg(F.coalesce(F.sum("actual_headcount"), F.lit(0)).cast("double").alias("y"))
-    bounds = monthly.agg(F.max("m").alias("last_m"))
-    window = monthly.crossJoin(F.broadcast(bounds)).where(F.col("m") > F.col("last_m") - history_months)
+    span = F.lit(history_months) if history_months else F.max("m") - F.min("m") + 1
+    bounds = monthly.agg(F.max("m").alias("last_m"), span.alias("months"))
+    window = monthly.crossJoin(F.broadcast(bounds)).where(F.col("m") > F.col("last_m") - F.col("months"))
     # Departments present in the window, with every month of the window (missing months are 0).
-    depts = window.select("leaf_dep_name", "last_m").distinct()
+    depts = window.select("leaf_dep_name", "last_m", "months").distinct()
     grid = depts.select("leaf_dep_name", "last_m", F.explode(
-        F.sequence(F.col("last_m") - history_months + 1, F.col("last_m"))).alias("m"))
-    series = grid.join(window.select("leaf_dep_name", "m", "y"), ["leaf_dep_name", "m"], "left") \
+        F.sequence(F.col("last_m") - F.col("months") + 1, F.col("last_m"))).alias("m"))
+    known = window.select(F.col("leaf_dep_name").alias("_dep"), F.col("m").alias("_m"), "y")
+    series = grid.join(known, F.col("leaf_dep_name").eqNullSafe(F.col("_dep")) & (F.col("m") == F.col("_m")), "left") \
         .withColumn("y", F.coalesce("y", F.lit(0.0))).withColumn("x", (F.col("m") - F.col("last_m")).cast("double"))
     fit = series.groupBy("leaf_dep_name", "last_m").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
