@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layo
                 "text": _without(table, removed, windows.first, layout),
                 "factors": pa.array(_factors(windows, copied, source), pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("source_doc_id", pa.int64())]))),
             }
-            | ({"carried": table["carried"]} if carry else {})
+            | ({"carried": table["carried"].cast(pa.struct([(f.name, f.type) for f in table["carried"].type]))} if carry else {})
         )
 
     shared = S.by_bucket(S.by_shard(dealt, ask_seeds, S.MESSAGE), _shared_seeds, "shard int, bucket int, shared binary")

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # makes pa.compute available in tasks
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ def written(rows: DataFrame) -> DataFrame:
 
 def in_order(table: pa.Table) -> pa.Table:
     """By id (null first), then text: the same order whenever a task runs again."""
-    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]) if table.num_rows > 1 else table
+    keys = [("doc_id", "ascending"), ("text", "ascending")]
+    return table.take(pa.compute.sort_indices(table, sort_keys=keys, null_placement="at_start"))
 
 
 def ids_of(table: pa.Table) -> np.ndarray:
