@@ -33,7 +33,7 @@ from staffline.llm.components import components
 from staffline.llm.tokens import inside, mix, run_hashes, word_hashes
 
 #: Ratio between the bounds of neighbouring size classes.
-CLASS_RATIO = 2
+CLASS_RATIO = 1.25
 
 #: Documents of one region compared in one task.
 BLOCK = 5000
