@@ -140,7 +140,7 @@ def encode(docs: DataFrame, tokenizer: str, skip_one_in: int = SKIP_ONE_IN) -> D
     def work(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({"doc_id": batch["doc_id"], "token_ids": encode_texts(batch["text"], tokenizer, skip_one_in)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(S.batches(work, 4 << 20), "doc_id bigint, token_ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(S.batches(work, 16 << 20), "doc_id bigint, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
