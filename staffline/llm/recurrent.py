@@ -30,7 +30,7 @@ ENDING = 3
 
 CLASSES, OWN_CLASS, HIDDEN = 128, 32, 24
 
-WINDOW, LANES, RATE = 16, 256, 0.004
+WINDOW, LANES, RATE = 16, 512, 0.006
 
 #: Sixteenths of the training documents that each round learns from.
 ROUNDS = (1, 3, 12)
