@@ -8,7 +8,7 @@ lie near every border. Regions therefore come in two steps.
    linked sets differ in fewer shingles than they fill parts, so one filled part is
    equal in both; documents that share a part's content lie in one region. Sets are
    compared within size classes, and a document near a class border joins both.
-   Shingles that a sample shows to be common are not dealt: without them linked sets
+   Shingles that several documents have are not dealt: without them linked sets
    differ no more, and passages that many documents quote join no regions.
 2. Voronoi cells. Inside a region documents are compared with pivots. By the triangle
    inequality only documents whose distances to a pivot differ by at most the radius
@@ -41,8 +41,8 @@ BLOCK = 5000
 #: Pivots that the blocks of a large region share.
 PIVOTS = 8
 
-#: Documents in the sample, and how many of them make a shingle common. Results don't depend on it.
-SAMPLE_DOCUMENTS, COMMON_IN = 5000, 4
+#: How many documents make a shingle common. Results don't depend on it.
+COMMON_IN = 8
 
 SETS = "doc_id bigint, region bigint, shingles binary"
 
@@ -88,22 +88,48 @@ def size_classes(largest: int, percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that several documents of a bounded sample have."""
+def _cells(found: np.ndarray, buckets: int) -> np.ndarray:
+    """Where shingles are counted: their bucket, then 24 bits. A few share a cell, which may make them common together."""
+    bucket = np.searchsorted(S.bucket_bounds(buckets), found, "right") - 1
+    return (bucket << 24) | (found & np.uint64(0xFFFFFF)).astype(np.int64)
 
-    def each(batch: pa.RecordBatch) -> pa.Table:
-        return pa.table({"shingle": shingle_sets(batch["text"], words)[0].view(np.int64)})
 
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counts = sample.select("text").mapInArrow(S.batches(each), "shingle bigint").groupBy("shingle").count()
-    return np.sort(np.array([r.shingle for r in counts.where(F.col("count") >= COMMON_IN).select("shingle").collect()], np.int64).view(np.uint64))
+def _pack(cells: np.ndarray) -> bytes:
+    return cells.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
 
 
-def region_keys(found: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which linked sets share one at least, and the text of each."""
+def _unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 3, 4), np.uint8)
+    out[:, :3] = np.frombuffer(packed, np.uint8).reshape(-1, 3)
+    return out.view("<u4").ravel().astype(np.int64)
+
+
+def _common_cells(dealt: DataFrame, words: int, count: int) -> DataFrame:
+    """Rows (shard, bucket, cells): the cells of each shard whose shingles are common in all documents."""
+
+    def tell(table: pa.Table) -> pa.Table:
+        cells = np.sort(_cells(shingle_sets(table["text"], words)[0], count))
+        # More than COMMON_IN of a kind say nothing new.
+        cells = cells[np.append(np.ones(min(len(cells), COMMON_IN), bool), cells[COMMON_IN:] != cells[:-COMMON_IN])]
+        cuts = np.searchsorted(cells, np.arange(count + 1) << 24)
+        held = np.flatnonzero(np.diff(cuts)).tolist()
+        packed = [_pack(cells[cuts[b] : cuts[b + 1]] & 0xFFFFFF) for b in held]
+        return pa.table({"bucket": pa.array(held, pa.int32()), "shard": pa.array([S.shard_of(table)] * len(held), pa.int32()), "cells": pa.array(packed, pa.binary())})
+
+    def meet(table: pa.Table) -> pa.Table:
+        parts = [_unpack(x) for x in table["cells"].to_pylist()]
+        cells, times = np.unique(np.concatenate(parts), return_counts=True)
+        common = np.zeros(1 << 24, bool)
+        common[cells[times >= COMMON_IN]] = True
+        return table.set_column(2, "cells", pa.array([_pack(np.unique(x[common[x]])) for x in parts], pa.binary()))
+
+    schema = "bucket int, shard int, cells binary"
+    return S.by_bucket(S.by_shard(dealt, tell, schema), meet, schema)
+
+
+def region_keys(found: np.ndarray, first: np.ndarray, percent: int, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which linked sets share one at least, and the text of each. usual: which shingles are common."""
     size = np.diff(first)
-    usual = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found if len(common) else np.zeros(len(found), bool)
     keys, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     spread = mix(found + np.uint64(0x632BE59BD9B4E019))
     for number, (low, high, parts) in enumerate(size_classes(int(size.max(initial=0)), percent)):
@@ -156,11 +182,13 @@ def _send(keys: np.ndarray, docs: np.ndarray, shard: int, buckets: int) -> pa.Ta
 def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> DataFrame:
     """Rows (kind, a, b): kind 0 says that documents a and b share a region, kind 1 that document a has b shingles."""
     count = S.shard_count(docs, shard_bytes)
-    common = common_shingles(docs, words)
+    dealt = S.deal(docs, count)
 
-    def ask(table: pa.Table) -> pa.Table:
+    def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
         found, first = shingle_sets(table["text"], words)
-        keys, text = region_keys(found, first, percent, common)
+        common = [_unpack(x) | (b << 24) for b, x in zip(answers["bucket"].to_pylist(), answers["cells"].to_pylist(), strict=True)]
+        usual = np.isin(_cells(found, count), np.concatenate(common)) if common else np.zeros(len(found), bool)
+        keys, text = region_keys(found, first, percent, usual)
         ids = S.ids_of(table)
         order = np.lexsort((text, keys))
         keys, doc = keys[order], ids[text[order]]
@@ -191,7 +219,7 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         b = [pairs[1], *(S.unpack(own[k], "extra", np.int64)[0] for k in (-1, -2))]
         return pa.table({"kind": np.repeat(np.array([0, 0, 1], np.int32), [len(x) for x in a]), "a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return S.by_bucket(S.by_shard(S.deal(docs, count), ask, S.MESSAGE), meet, "kind int, a bigint, b bigint")
+    return S.by_bucket(S.with_answers(dealt, _common_cells(dealt, words, count), ask, S.MESSAGE), meet, "kind int, a bigint, b bigint")
 
 
 def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = None, group: np.ndarray | None = None) -> list[tuple[int, int]]:
