@@ -15,10 +15,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staffline.llm import bpe, chat, components, contamination, fingerprints, jaccard, language, recurrent, repeats, suffixes, urls
+from staffline.llm import bpe, chat, components, contamination, fingerprints, jaccard, language, recurrent, repeats, shards, suffixes, urls
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -124,6 +125,16 @@ def test_groups_equal_those_of_all_pairs(docs, rows, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    # Made-up rows: eight documents share one phrase, seven another.
+    texts = [f"often seen {'few have it' if i else 'alone'} own{i}" for i in range(jaccard.COMMON_IN)]
+    dealt = shards.deal(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3)
+    rows = jaccard._common_cells(dealt, 2, 3).collect()
+    got = {int(c) | (r.bucket << 24) for r in rows for c in jaccard._unpack(r.cells)}
+    often = jaccard.shingle_sets(pa.chunked_array([["often seen"]]), 2)[0]
+    assert got == set(jaccard._cells(often, 3).tolist())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
