@@ -1,13 +1,16 @@
 """Packaged jobs: each reads the HR tables from a folder and returns one report.
 
 Every function takes ``(spark, source_dir)`` and runs over the whole tables,
-using the standard run dates of :mod:`staffline.config`. Jobs that persist
-tables write to a fresh folder under the cluster's shared folder
-(``spark.checkpoint.dir``) and return what they stored.
+using the standard run dates of :mod:`staffline.config` unless given ``as_of`` or
+``now``. Jobs that persist tables return what they stored; they write to the
+folder ``store``, or without it to a fresh one under the cluster's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ from staffline.plans.compensation import Statement
 from staffline.sources import ingest
 from staffline.streaming import headcount as hc_stream
 from staffline.streaming import payroll as pay_stream
-from staffline.plans.statement_view import publish_statement as publish
+from staffline.plans.statement_view import publish_statement as publish, save_statement
 from staffline.session import new_run_dir
-from staffline.sources.schemas import REFRESH_LOG
+from staffline.sources.schemas import REFRESH_LOG, SNAPSHOT_COLUMNS
 from staffline.sources.tables import hr_tables
 
 
@@ -29,50 +32,49 @@ from staffline.sources.tables import hr_tables
 # Headcount movement over every month present in the snapshot source
 # --------------------------------------------------------------------------
 
-def _stored(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The de-duplicated snapshot of every month, checkpointed because several steps read it."""
-    stored, _ = hc.prepare_snapshot(hr_tables(spark, source_dir).headcount_rows)
-    return stored.checkpoint(eager=True)
-
+def _movement(spark: SparkSession, source_dir: str, columns: tuple[str, ...] = tuple(SNAPSHOT_COLUMNS)) -> hc.Movement:
+    """The movement of every month, with no more columns than a report needs.
 
-def _movement(spark: SparkSession, source_dir: str) -> tuple[hc.Movement, DataFrame]:
+    The de-duplicated snapshot is checkpointed because several steps read it.
+    """
     t = hr_tables(spark, source_dir)
-    stored = _stored(spark, source_dir)
-    m = hc.Movement(stored, t.ledger_periods, t.position_statuses, hc.loaded_periods_of(t.headcount_rows))
-    return m, stored
+    if len(columns) < len(SNAPSHOT_COLUMNS):
+        stored = hc.narrow_snapshot(t.headcount_rows, columns)
+    else:
+        stored, _ = hc.prepare_snapshot(t.headcount_rows)
+    return hc.Movement(stored.checkpoint(), t.ledger_periods, t.position_statuses, hc.loaded_periods_of(t.headcount_rows))
 
 
 def headcount_movement(spark: SparkSession, source_dir: str) -> DataFrame:
-    m, _ = _movement(spark, source_dir)
-    return m.movement()
+    return _movement(spark, source_dir).movement()
 
 
 def headcount_delta(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.headcount_delta(_movement(spark, source_dir)[0])
+    return hc.headcount_delta(_movement(spark, source_dir, hc.DELTA_COLUMNS))
 
 
 def reversal_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.reversal_rows(_movement(spark, source_dir)[0])
+    return hc.reversal_rows(_movement(spark, source_dir))
 
 
 def hires(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.hires(_movement(spark, source_dir)[0])
+    return hc.hires(_movement(spark, source_dir, hc.CAUSE_COLUMNS))
 
 
 def terminations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.terminations(_movement(spark, source_dir)[0])
+    return hc.terminations(_movement(spark, source_dir, hc.CAUSE_COLUMNS))
 
 
 def transition_causes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.transition_causes(_movement(spark, source_dir)[0])
+    return hc.transition_causes(_movement(spark, source_dir, hc.CAUSE_COLUMNS))
 
 
 def manual_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.manual_adjustments(_movement(spark, source_dir)[0], enabled=False)
+    return hc.manual_adjustments(_movement(spark, source_dir, hc.CAUSE_COLUMNS), enabled=False)
 
 
 def replacement_suffix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hc.replacement_suffix(_movement(spark, source_dir)[0])
+    return hc.replacement_suffix(_movement(spark, source_dir, hc.KIND_COLUMNS))
 
 
 def person_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,12 +83,12 @@ def person_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def movement_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
-    m, _ = _movement(spark, source_dir)
+    m = _movement(spark, source_dir, hc.KIND_COLUMNS)
     return hc.movement_by_cause(m.movement())
 
 
 def headcount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    m, _ = _movement(spark, source_dir)
+    m = _movement(spark, source_dir, hc.KIND_COLUMNS)
     return hc.headcount_reconciliation(m, m.movement())
 
 
@@ -96,12 +98,12 @@ def headcount_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def turnover_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    m, _ = _movement(spark, source_dir)
+    m = _movement(spark, source_dir, (*hc.KIND_COLUMNS, "leaf_dep_name"))
     return hc.turnover_by_department(m, m.movement())
 
 
 def hires_by_position_kind(spark: SparkSession, source_dir: str) -> DataFrame:
-    m, _ = _movement(spark, source_dir)
+    m = _movement(spark, source_dir, hc.KIND_COLUMNS)
     return hc.hires_by_position_kind(m, m.movement())
 
 
@@ -126,191 +128,200 @@ def previous_period(spark: SparkSession, source_dir: str) -> DataFrame:
 # Refresh bookkeeping and the persisted store
 # --------------------------------------------------------------------------
 
-def latest_period_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rf.latest_period_status(hr_tables(spark, source_dir).ledger_periods, config.REFRESH_NOW)
+def _store(spark: SparkSession, store: str | None) -> rf.HeadcountStore:
+    return rf.HeadcountStore(spark, store or new_run_dir(spark, "headcount"))
+
+
+def latest_period_status(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW) -> DataFrame:
+    return rf.latest_period_status(hr_tables(spark, source_dir).ledger_periods, now)
 
 
-def _empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REFRESH_LOG)
+def _refresh_log(spark: SparkSession, store: str | None) -> DataFrame:
+    return _store(spark, store).refresh_log() if store else spark.createDataFrame([], REFRESH_LOG)
 
 
-def stale_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = latest_period_status(spark, source_dir)
-    return rf.stale_periods(latest, _empty_log(spark))
+def stale_periods(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                  store: str | None = None) -> DataFrame:
+    return rf.stale_periods(latest_period_status(spark, source_dir, now), _refresh_log(spark, store))
 
 
-def periods_to_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = latest_period_status(spark, source_dir)
-    return rf.periods_to_refresh(latest, rf.stale_periods(latest, _empty_log(spark)))
+def periods_to_refresh(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                       store: str | None = None) -> DataFrame:
+    latest = latest_period_status(spark, source_dir, now)
+    return rf.periods_to_refresh(latest, rf.stale_periods(latest, _refresh_log(spark, store)))
 
 
-def record_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rf.record_refresh(_empty_log(spark), periods_to_refresh(spark, source_dir), config.REFRESH_NOW)
+def record_refresh(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                   store: str | None = None, periods: list[str] | None = None) -> DataFrame:
+    """Marks periods (default: those due) as refreshed at ``now``; returns the stored log."""
+    if periods is None:
+        periods = [r.period_name for r in periods_to_refresh(spark, source_dir, now, store).collect()]
+    return _store(spark, store).record_refresh(periods, now)
 
 
-def load_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = rf.HeadcountStore(spark, new_run_dir(spark, "headcount"))
-    return store.load_snapshot(hr_tables(spark, source_dir).headcount_rows, loaded_at=config.REFRESH_NOW)
+def load_snapshot(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                  store: str | None = None, periods: list[str] | None = None) -> DataFrame:
+    return _store(spark, store).load_snapshot(hr_tables(spark, source_dir).headcount_rows, periods, loaded_at=now)
 
 
-def refresh_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_headcount(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                      store: str | None = None, periods: list[str] | None = None) -> DataFrame:
+    """Refreshes the periods given, or those due since the last run on the same ``store``."""
     t = hr_tables(spark, source_dir)
-    store = rf.HeadcountStore(spark, new_run_dir(spark, "headcount"))
-    return rf.refresh_headcount(store, t.headcount_rows, t.ledger_periods, t.position_statuses,
-                                config.REFRESH_NOW)
+    return rf.refresh_headcount(_store(spark, store), t.headcount_rows, t.ledger_periods, t.position_statuses, now, periods)
 
 
 # --------------------------------------------------------------------------
 # Compensation statement, at the standard statement date
 # --------------------------------------------------------------------------
 
-def _statement(spark: SparkSession, source_dir: str) -> Statement:
-    return Statement(hr_tables(spark, source_dir), config.STATEMENT_AS_OF)
+def _statement(spark: SparkSession, source_dir: str, as_of: dt.date) -> Statement:
+    return Statement(hr_tables(spark, source_dir), as_of)
 
 
-def report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).report_windows
+def report_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).report_windows
 
 
-def window_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).window_horizon
+def window_horizon(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).window_horizon
 
 
-def window_header(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).window_header
+def window_header(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).window_header
 
 
-def active_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).active_employees
+def active_employees(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).active_employees
 
 
-def assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).assignment_history
+def assignment_history(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).assignment_history
 
 
-def group_priority(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).group_priority
+def group_priority(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).group_priority
 
 
-def first_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).first_contract
+def first_contract(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).first_contract
 
 
-def assignment_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).assignment_details
+def assignment_details(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).assignment_details
 
 
-def main_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).main_assignments
+def main_assignments(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).main_assignments
 
 
-def assignment_salary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).assignment_salary
+def assignment_salary(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).assignment_salary
 
 
-def distinct_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).distinct_fx_rates
+def distinct_fx_rates(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).distinct_fx_rates
 
 
-def active_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).active_reviews
+def active_reviews(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).active_reviews
 
 
-def reporting_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).reporting_currency
+def reporting_currency(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).reporting_currency
 
 
-def assignment_currency_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).assignment_currency_map
+def assignment_currency_map(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).assignment_currency_map
 
 
-def classify_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).classify_payments
+def classify_payments(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).classify_payments
 
 
-def convert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).convert_payments
+def convert_payments(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).convert_payments
 
 
-def forecast_bonus(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).forecast_bonus
+def forecast_bonus(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).forecast_bonus
 
 
-def payment_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).payment_windows
+def payment_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).payment_windows
 
 
-def current_salary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).current_salary
+def current_salary(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).current_salary
 
 
-def salary_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).salary_forecast
+def salary_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).salary_forecast
 
 
-def salary_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).salary_windows
+def salary_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).salary_windows
 
 
-def price_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).price_intervals
+def price_intervals(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).price_intervals
 
 
-def eligible_tranches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).eligible_tranches
+def eligible_tranches(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).eligible_tranches
 
 
-def vesting_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).vesting_value
+def vesting_value(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).vesting_value
 
 
-def convert_vesting(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).convert_vesting
+def convert_vesting(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).convert_vesting
 
 
-def vesting_entity_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).vesting_entity_windows
+def vesting_entity_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).vesting_entity_windows
 
 
-def vesting_total_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).vesting_total_windows
+def vesting_total_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).vesting_total_windows
 
 
-def eligible_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).eligible_loans
+def eligible_loans(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).eligible_loans
 
 
-def serviced_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).serviced_loans
+def serviced_loans(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).serviced_loans
 
 
-def gross_up_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).gross_up_loans
+def gross_up_loans(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).gross_up_loans
 
 
-def convert_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).convert_loans
+def convert_loans(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).convert_loans
 
 
-def loan_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).loan_windows
+def loan_windows(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).loan_windows
 
 
-def total_income(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).total_income
+def total_income(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).total_income
 
 
-def compensation_statement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _statement(spark, source_dir).compensation_statement()
+def compensation_statement(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    return _statement(spark, source_dir, as_of).compensation_statement()
 
 
-def upcoming_vesting_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _statement(spark, source_dir)
+def upcoming_vesting_by_month(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    s = _statement(spark, source_dir, as_of)
     return insights.upcoming_vesting_by_month(s.vesting_value, s.as_of)
 
 
-def income_by_legal_entity(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _statement(spark, source_dir)
+def income_by_legal_entity(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    s = _statement(spark, source_dir, as_of)
     return insights.income_by_legal_entity(s.total_income, s.main_assignments, s.assignment_details,
                                            s.reporting_currency)
 
@@ -407,6 +418,8 @@ def headcount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.headcount_forecast(stored)
 
 
-def publish_statement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The statement published as the view ``compensation_statement_view`` with column comments."""
-    return publish(compensation_statement(spark, source_dir), "compensation_statement_view")
+def publish_statement(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF,
+                      table: str | None = None) -> DataFrame:
+    """The statement with column comments: saved as the new ``table``, or else as a view of this session."""
+    report = compensation_statement(spark, source_dir, as_of)
+    return save_statement(report, table) if table else publish(report, "compensation_statement_view")

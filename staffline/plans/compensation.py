@@ -336,7 +336,10 @@ class Statement:
 
     @cached_property
     def salary_forecast(self) -> DataFrame:
-        monthly = self.t.salary_months.groupBy("login", "mth_id").agg(F.sum("salary_amount").alias("s"))
+        return self._forecast(self.t.salary_months)
+
+    def _forecast(self, salary_months: DataFrame) -> DataFrame:
+        monthly = salary_months.groupBy("login", "mth_id").agg(F.sum("salary_amount").alias("s"))
         rv = self.active_reviews.select(F.col("subject_login").alias("login"), "look_mth_id",
                                         "salary_after_review_val")
         joined = monthly.alias("m").join(
@@ -350,8 +353,20 @@ class Statement:
 
     @cached_property
     def salary_windows(self) -> DataFrame:
+        return self._salary_sums(self.salary_forecast)
+
+    def _active_salary_windows(self) -> DataFrame:
+        """``salary_windows`` of active employees, from the months that lie in a window only."""
+        bounds = self.windows.bounds.values()
+        months = self.t.salary_months
+        if bounds:
+            first, last = min(s for s, _ in bounds), max(e for _, e in bounds)
+            months = months.where(F.col("mth_id").between(first.year * 100 + first.month, last.year * 100 + last.month))
+        return self._salary_sums(self._forecast(months.join(self.active_employees, "login", "left_semi")))
+
+    def _salary_sums(self, forecast: DataFrame) -> DataFrame:
         month_start = month_id_start(F.col("mth_id"))
-        return self.salary_forecast.groupBy("login").agg(
+        return forecast.groupBy("login").agg(
             *self.windows.sums(F.col("salary_amount"), month_start, "salary", month_mode=True))
 
     # ------------------------------------------------------------------
@@ -509,7 +524,7 @@ class Statement:
     def _parts_by_login(self) -> DataFrame:
         """All per-login window sums side by side, one row per active employee."""
         out = self.active_employees
-        for df in (self.salary_windows, self.payment_windows, self.loan_windows, self.vesting_total_windows):
+        for df in (self._active_salary_windows(), self.payment_windows, self.loan_windows, self.vesting_total_windows):
             out = out.join(df, "login", "left")
         return out
 

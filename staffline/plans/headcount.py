@@ -36,6 +36,11 @@ KEY_TEXT = "_key_text"
 HEAD = "decimal(9,4)"
 SUM_HEAD = "decimal(38,4)"
 
+#: What the diff itself needs, what people's causes need besides, and the rows' position kinds.
+DELTA_COLUMNS = ("period_name", "assignment_id", "concat_key", "party_id", "actual_headcount")
+CAUSE_COLUMNS = (*DELTA_COLUMNS, "data_type", "is_intern", "is_maternity", "is_outstaff", "bp_list")
+KIND_COLUMNS = (*CAUSE_COLUMNS, "position_id")
+
 
 def with_match_key(df: DataFrame) -> DataFrame:
     """Adds the null-tolerant match key (assignment_id, concat_key)."""
@@ -83,9 +88,18 @@ def previous_period(ledger_periods: DataFrame) -> DataFrame:
 # Snapshot preparation (the pure part of loading)
 # --------------------------------------------------------------------------
 
-def flag_snapshot_rows(source: DataFrame, periods: list[str] | None = None) -> DataFrame:
+def _content(columns: list[str]) -> Column:
+    """Digest that differs between rows that differ in any of the columns."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256))
+
+
+def flag_snapshot_rows(source: DataFrame, periods: list[str] | None = None,
+                       columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct source rows of the requested periods, with ``_variants`` = rows sharing the match key.
 
+    With ``columns`` only those are kept. Whether rows are copies or conflict still
+    depends on all columns; a digest stands for the others, so they aren't shuffled.
+
     Copies collapse map-side in the de-duplication, the variants of a key are
     counted with a combining aggregate, and the counts are joined back, so
     neither a heavily repeated row nor a key with very many variants has to
@@ -94,7 +108,9 @@ def flag_snapshot_rows(source: DataFrame, periods: list[str] | None = None) -> D
     rows = source.select(*SNAPSHOT_COLUMNS)
     if periods is not None:
         rows = rows.where(F.col("period_name").isin(list(periods)))
-    distinct_rows = with_match_key(rows.dropDuplicates())
+    if columns is not None:
+        rows = rows.select(*columns, _content(SNAPSHOT_COLUMNS).alias("_content"))
+    distinct_rows = with_match_key(rows.dropDuplicates()).drop("_content")
     variants = distinct_rows.groupBy("period_name", KEY_ID, KEY_TEXT).agg(F.count(F.lit(1)).alias("_variants"))
     return distinct_rows.join(variants, ["period_name", KEY_ID, KEY_TEXT]).drop(KEY_ID, KEY_TEXT)
 
@@ -107,6 +123,11 @@ def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored, quarantine
 
 
+def narrow_snapshot(source: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The given columns of the rows that :func:`prepare_snapshot` stores."""
+    return flag_snapshot_rows(source, columns=columns).where(F.col("_variants") == 1).select(*columns)
+
+
 def prepare_snapshot(source: DataFrame, periods: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split source rows of the requested periods into stored rows and quarantine.
 
@@ -147,9 +168,11 @@ def _diff(stored: DataFrame, targets: DataFrame) -> DataFrame:
     """Full outer join of P rows with Q rows shifted onto P, on (P, match key).
 
     Columns: P, q_loaded, P calendar, ``cur`` and ``prv`` structs (NULL when
-    that side is missing).
+    that side is missing). The structs and the calendar hold only the snapshot
+    columns that ``stored`` has.
     """
-    t = F.broadcast(targets)
+    kept = [c for c in SNAPSHOT_COLUMNS if c in stored.columns]
+    t = F.broadcast(targets.drop(*["p_" + c for c in CALENDAR_COLUMNS if c not in kept]))
     if KEY_ID not in stored.columns:
         stored = with_match_key(stored)
     cur = (
@@ -157,14 +180,14 @@ def _diff(stored: DataFrame, targets: DataFrame) -> DataFrame:
         .join(t, "period_name", "left_semi")
         .select(
             F.col("period_name").alias("_p"), F.col(KEY_ID), F.col(KEY_TEXT),
-            F.struct(*SNAPSHOT_COLUMNS).alias("cur"),
+            F.struct(*kept).alias("cur"),
         )
     )
     prv = (
         stored
         .join(t.where("q_loaded").select(F.col("prev_period_name").alias("period_name"),
                                          F.col("period_name").alias("_p")), "period_name")
-        .select("_p", KEY_ID, KEY_TEXT, F.struct(*SNAPSHOT_COLUMNS).alias("prv"))
+        .select("_p", KEY_ID, KEY_TEXT, F.struct(*kept).alias("prv"))
     )
     joined = cur.join(prv, ["_p", KEY_ID, KEY_TEXT], "full_outer")
     return joined.join(t.withColumnRenamed("period_name", "_p"), "_p", "left")
@@ -181,8 +204,9 @@ def _movement_row_columns(d: DataFrame) -> DataFrame:
         .when(reversal, -prv_hc)
         .cast(HEAD)
     )
+    kept = {*d.schema["cur"].dataType.names, "cause", "gl_actual_headcount_delta"}
     out = []
-    for c in SNAPSHOT_COLUMNS:
+    for c in [c for c in SNAPSHOT_COLUMNS if c in kept]:
         if c == "period_name":
             expr = F.col("_p")
         elif c in CALENDAR_COLUMNS:
@@ -349,7 +373,9 @@ def _co_partition_on_subset(spark):
 class Movement:
     """Lazily built pieces of the movement of a set of periods.
 
-    ``stored`` is the stored snapshot (unique match keys per period),
+    ``stored`` is the stored snapshot (unique match keys per period), or those of its
+    columns that the caller needs: ``DELTA_COLUMNS`` for the rows' deltas,
+    ``CAUSE_COLUMNS`` for people's causes, ``KIND_COLUMNS`` for the whole cause;
     ``loaded`` the periods that were loaded (possibly empty) and ``periods`` the
     months P to compute (default: every loaded month).
     """
@@ -410,7 +436,8 @@ class Movement:
             cause = F.when(
                 F.col("party_id").isNull() & F.coalesce(F.col("gl_actual_headcount_delta") != 0, F.lit(False)),
                 F.lit(config.CAUSE_MANUAL_ADJUSTMENT)).otherwise(cause)
-        return rows.withColumn("cause", cause).select(*SNAPSHOT_COLUMNS)
+        rows = rows.withColumn("cause", cause)
+        return rows.select(*[c for c in SNAPSHOT_COLUMNS if c in rows.columns])
 
 
 # --------------------------------------------------------------------------

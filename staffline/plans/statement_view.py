@@ -57,11 +57,23 @@ def column_comments() -> dict[str, str]:
     return out
 
 
+TABLE_COMMENT = "Total compensation of active employees by legal entity, over past years and the forward year"
+
+
+def _described(report: DataFrame) -> DataFrame:
+    comments = column_comments()
+    return report.select(*[report[c].alias(c, metadata={"comment": comments.get(c, "")}) for c in report.columns])
+
+
 def publish_statement(report: DataFrame, name: str) -> DataFrame:
     """Registers ``report`` as a temporary view ``name`` whose columns carry comments."""
-    comments = column_comments()
-    described = report.select(*[
-        report[c].alias(c, metadata={"comment": comments.get(c, "")}) for c in report.columns
-    ])
-    described.createOrReplaceTempView(name)
+    _described(report).createOrReplaceTempView(name)
     return report.sparkSession.table(name)
+
+
+def save_statement(report: DataFrame, table: str) -> DataFrame:
+    """Saves ``report`` as the new catalog table ``table``; it and its columns carry comments."""
+    spark = report.sparkSession
+    _described(report).write.saveAsTable(table)
+    spark.sql(f"COMMENT ON TABLE {table} IS '{TABLE_COMMENT}'")
+    return spark.table(table)

@@ -53,7 +53,9 @@ def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledge
             .join(loaded, "period_name", "left_semi")
         recompute = sorted(r.period_name for r in wanted.collect())
         if recompute:
-            m = Movement(store.stored_rows(), ledger_periods, position_statuses, loaded, wanted)
+            before = [r.prev_period_name for r in calendar.where(F.col("period_name").isin(recompute)).collect()]
+            needed = sorted(set(recompute) | {p for p in before if p})
+            m = Movement(store.stored_rows(needed), ledger_periods, position_statuses, loaded, wanted)
             store.write_movement(m.movement(), recompute, written=m.periods_with_rows())
 
     reader = spark.readStream.schema(HEADCOUNT_ROWS)

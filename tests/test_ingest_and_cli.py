@@ -6,7 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
+from staffline import jobs
 from staffline.__main__ import available_jobs, main
+from staffline.plans.statement_view import TABLE_COMMENT, save_statement
 from staffline.sources.ingest import ASSIGNMENT_LEADING_COLUMNS, ingest_assignment_versions
 from staffline.sources.schemas import ASSIGNMENT_VERSIONS
 
@@ -43,6 +47,35 @@ def test_cli_lists_and_runs_jobs(spark, data_root, scratch, capsys):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_cli_refreshes_one_store_again_and_again(spark, data_root, scratch):
+    hr, store = os.path.join(data_root, "sf0.001"), f"{scratch}/headcount"
+    options = ["--store", store, "--now", "2027-01-10"]
+    assert main(["refresh_headcount", hr, *options, "--periods", "2024-01", "2024-02", "--out", f"{scratch}/first"]) == 0
+    assert {r.period_name for r in spark.read.parquet(f"{scratch}/first").collect()} == {"2024-01", "2024-02"}
+    assert main(["stale_periods", hr, *options, "--out", f"{scratch}/stale"]) == 0
+    closed = jobs.latest_period_status(spark, hr).where("closing_status = 'C'").select("period_name")
+    stale = {r.period_name for r in spark.read.parquet(f"{scratch}/stale").join(closed, "period_name").collect()}
+    assert stale == {r.period_name for r in closed.collect()} - {"2024-01", "2024-02"}
+    with pytest.raises(SystemExit):
+        main(["payroll_monthly_totals", hr, "--store", store])
+
+
+def test_cli_takes_the_run_date(spark, data_root, scratch):
+    hr = os.path.join(data_root, "sf0.001")
+    assert main(["window_header", hr, "--as-of", "2026-03-15", "--out", f"{scratch}/header"]) == 0
+    want = jobs.window_header(spark, hr, dt.date(2026, 3, 15)).collect()
+    assert spark.read.parquet(f"{scratch}/header").collect() == want != jobs.window_header(spark, hr).collect()
+
+
+def test_saved_statement_keeps_its_descriptions(spark, scratch):
+    report = spark.createDataFrame([("u1", 1)], "login string, assignment_id long")
+    spark.sql(f"CREATE DATABASE saved LOCATION '{scratch}/saved'")
+    assert save_statement(report, "saved.statement").collect() == report.collect()
+    about = {r.col_name: r.data_type if r.col_name == "Comment" else r.comment
+             for r in spark.sql("DESCRIBE TABLE EXTENDED saved.statement").collect()}
+    assert about["login"] == "Employee login" and about["Comment"] == TABLE_COMMENT
+
+
 def test_payroll_ingest_maps_empty_text_to_null(spark, scratch):
     from staffline.sources.ingest import ingest_payroll_entries, payroll_quarantine
     from staffline.sources.schemas import PAYROLL_ENTRIES

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from staffline import config, jobs
+from staffline.plans import headcount as hc
 from staffline.plans.compensation import Statement
 from staffline.sources.tables import hr_tables
 
@@ -46,3 +47,15 @@ def test_movement_plan_stays_small(spark, data_root):
     # The diff is computed once; what remains are the person and position-kind aggregates and one join.
     assert text.count("Exchange ") <= 8
     assert "headcount_rows" not in text  # everything reads the checkpointed snapshot and diff
+
+
+def test_hires_keep_only_the_columns_they_use(spark, data_root):
+    m = jobs._movement(spark, os.path.join(data_root, "sf0.001"), hc.CAUSE_COLUMNS)
+    assert set(m.stored.columns) == set(m._diff.schema["cur"].dataType.names) == set(hc.CAUSE_COLUMNS)
+    assert not [c for c in m._diff.columns if c.startswith("p_")]
+
+
+def test_total_income_reads_only_months_in_a_window(spark, data_root):
+    text = plan_text(jobs.total_income(spark, os.path.join(data_root, "sf0.001")))
+    scan = [line for line in text.splitlines() if "FileScan" in line and "salary_months" in line][0]
+    assert "GreaterThanOrEqual(mth_id" in scan and "LessThanOrEqual(mth_id" in scan
