@@ -116,7 +116,7 @@ SELECT p.period_name, p.party_id,
          OR sum(instr(upper(s.bp_status_code), 'REPLACEMENT')) > 0 THEN 'replacement' ELSE 'new' END
     AS position_kind
 FROM (SELECT DISTINCT period_name, party_id, assignment_id, position_id,
-             last_day(CAST(period_name || '-01' AS DATE)) AS mth_end_dt FROM moves
+             last_day(TRY_CAST(period_name || '-01' AS DATE)) AS mth_end_dt FROM moves
       WHERE party_id IS NOT NULL) p
 JOIN position_statuses s ON s.assignment_id = p.assignment_id AND s.position_id = p.position_id
  AND s.date_from <= p.mth_end_dt AND p.mth_end_dt <= s.date_to
