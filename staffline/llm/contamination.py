@@ -1,9 +1,11 @@
 """Benchmark items that occur in documents, word for word or edited.
 
-Each item's seeds are its rare word n-grams, by their count over the whole corpus. Seeds that a document shares with an item mark passages, and a
-Smith-Waterman alignment of words scores each passage against the item. Items come
-in blocks of bounded size, each of which is sent to all tasks; so the corpus is
-never shuffled, and any number of items can be looked up.
+Each item's seeds are its word n-grams, common ones too: in a corpus with many copies
+of an edited passage, the n-grams that the edits left whole are the common ones. Seeds
+that a document shares with an item mark passages. Most are chance meetings, which an
+upper bound of the score rules out; a Smith-Waterman alignment of words scores the others
+against the item. Items come in blocks of bounded size, each of which is sent to all
+tasks; so the corpus is never shuffled, and any number of items can be looked up.
 """
 
 from __future__ import annotations
@@ -16,24 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import shards as S
-from staffline.llm.tokens import NOT_ALNUM, inside, run_hashes, word_hashes
+from staffline.llm.tokens import NOT_ALNUM, inside, mix, pieces, run_hashes, word_hashes
 
 SEED_WORDS = 3
 
-#: Times the median count of an item's seeds beyond which a seed is too common to be one.
-COMMON = 4
-
 #: Least share of an item's own alignment score that counts as a copy.
 LEAST_SCORE = 0.5
 
 #: Items sent to the tasks at once, and the most bytes of their texts.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 16 << 20
 
+#: Pairs of a seed's place and an item, or words of passages, that a task handles at once.
+AT_ONCE = 1 << 19
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 
+def _owned(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """A key for each word as a word of its item."""
+    return mix(words + mix(item.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
 class Items:
     """Words of a block of items, and their seeds in ascending order."""
 
@@ -51,23 +58,14 @@ class Items:
         self.lengths = sorted({min(SEED_WORDS, n) for n in np.diff(first).tolist() if n})
         seed, item, place = np.concatenate(seeds), np.concatenate(items), np.concatenate(at)
         order = np.argsort(seed, kind="stable")
-        self.seed, self.item, self.place = seed[order], item[order], place[order]
-
-    def rare(self, counts: dict[int, int]) -> Items:
-        """Drop the seeds that the corpus lacks, and those far more common than the item's others."""
-        n = np.array([counts.get(int(s), 0) for s in self.seed.view(np.int64)], np.int64)
-        keep = n > 0
-        self.seed, self.item, self.place, n = self.seed[keep], self.item[keep], self.place[keep], n[keep]
-        order = np.lexsort((n, self.item))
-        item = self.item[order]
-        middle = (np.searchsorted(item, self.item, "left") + np.searchsorted(item, self.item, "right")) // 2
-        keep = n <= COMMON * n[order][middle] if len(n) else keep[:0]
-        self.seed, self.item, self.place = self.seed[keep], self.item[keep], self.place[keep]
-        return self
+        self.item, self.place = item[order].astype(np.int32), place[order].astype(np.int32)
+        self.known, start = np.unique(seed[order], return_index=True)
+        self.start = np.append(start, len(order))
+        self.owned = np.unique(_owned(words, np.repeat(np.arange(len(ids)), np.diff(first))))
 
     def find(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these texts have a seed, and its number among the distinct seeds."""
-        known = np.unique(self.seed)
+        known = self.known
         if not len(known):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         table = np.zeros(1 << 20, bool)
@@ -110,28 +108,54 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), origin, end - 1
 
 
-def _passages(items: Items, place: np.ndarray, seed: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Text, item, and range of words to align, overlapping ranges joined."""
-    known, start = np.unique(items.seed, return_index=True)
-    count = np.diff(np.append(start, len(items.seed)))[seed] if len(seed) else seed
-    at = np.arange(int(count.sum())) + np.repeat((start[seed] if len(seed) else seed) - np.append(0, np.cumsum(count)[:-1]), count)
+def _passages(items: Items, words: np.ndarray, first: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, and range of words to align, overlapping ranges joined; none that could reach ``least_score`` is left out."""
+    place, seed = items.find(words, first)
+    order = np.argsort(place, kind="stable")
+    place, seed = place[order], seed[order]
+    pairs = np.append(0, np.cumsum(items.start[seed + 1] - items.start[seed]))
+    cuts = np.searchsorted(place, first)
+    for begin, end in pieces(pairs[cuts], AT_ONCE):
+        mine = slice(cuts[begin], cuts[end])
+        text, item, low, high = _ranges(items, place[mine], seed[mine], first)
+        for a, b in pieces(np.append(0, np.cumsum(high - low)), AT_ONCE):
+            most = score_bounds(items, words, item[a:b], low[a:b], high[a:b])
+            for i in (a + np.flatnonzero(most >= least_score)).tolist():
+                yield int(text[i]), int(item[i]), int(low[i]), int(high[i])
+
+
+def _ranges(items: Items, place: np.ndarray, seed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    count = items.start[seed + 1] - items.start[seed]
+    at = np.arange(int(count.sum())) + np.repeat(items.start[seed] - np.cumsum(count) + count, count)
     place = np.repeat(place, count)
     item, text = items.item[at], np.searchsorted(first, place, "right") - 1
+    begin = place - items.place[at]
+    order = np.lexsort((begin, item, text))
+    text, item, begin = text[order], item[order], begin[order]
     size = np.diff(items.first)[item]
     slack = size // 2 + SEED_WORDS
-    low = np.maximum(place - items.place[at] - slack, first[text])
-    high = np.minimum(place - items.place[at] + size + slack, first[text + 1])
-    order = np.lexsort((low, item, text))
-    now: list[int] = []
-    for t, i, a, b in zip(text[order].tolist(), item[order].tolist(), low[order].tolist(), high[order].tolist(), strict=True):
-        if now and now[:2] == [t, i] and a <= now[3]:
-            now[3] = max(now[3], b)
-        else:
-            if now:
-                yield tuple(now)
-            now = [t, i, a, b]
-    if now:
-        yield tuple(now)
+    low, high = np.maximum(begin - slack, first[text]), np.minimum(begin + size + slack, first[text + 1])
+    apart = np.ones(len(low) + 1, bool)
+    apart[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+    return text[apart[:-1]], item[apart[:-1]], low[apart[:-1]], high[apart[1:]]
+
+
+def score_bounds(items: Items, words: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each range of words, a score that its alignment with the item can't exceed.
+
+    Each aligned word of the passage earns MATCH at most if the item has it, and otherwise
+    costs the cheaper of MISMATCH and GAP; so the best run of such values is the bound.
+    """
+    size = high - low
+    start = np.cumsum(size) - size
+    which = np.repeat(np.arange(len(size)), size)
+    keys = _owned(words[np.arange(len(which)) + (low - start)[which]], item[which])
+    has = items.owned[np.minimum(np.searchsorted(items.owned, keys), len(items.owned) - 1)] == keys
+    value = np.where(has, MATCH, max(MISMATCH, GAP))
+    # Each range lies so far below the one before that the running minimum begins anew.
+    total = np.cumsum(value) - which * (2 * MATCH * len(which) + 1)
+    run = total - np.minimum.accumulate(total - value)
+    return np.maximum(np.maximum.reduceat(run, start), 0) / (MATCH * np.diff(items.first)[item])
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -165,7 +189,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     without words match nothing; repeated rows are matched each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = [_match_block(docs, items, least_score) for items in _blocks(benchmark) if len(items.seed)]
+    found = [_match_block(docs, items, least_score) for items in _blocks(benchmark) if len(items.known)]
     if not found:
         return docs.sparkSession.createDataFrame([], MATCHES)
     out = found[0]
@@ -175,24 +199,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
 
 
 def _match_block(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> pa.Table:
-        words, first = word_hashes(batch["text"], lower=True, separators=NOT_ALNUM)
-        _, found = items.find(words, first)
-        seeds, n = np.unique(found, return_counts=True)
-        return pa.table({"seed": np.unique(items.seed)[seeds].view(np.int64), "n": n.astype(np.int64)})
-
-    counted = docs.select("text").mapInArrow(S.batches(count), "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    rare = items.rare({r.seed: r.n for r in counted.toLocalIterator()})  # one row a seed of the block at most
-
     def match(batch: pa.RecordBatch) -> pa.Table:
         words, first = word_hashes(batch["text"], lower=True, separators=NOT_ALNUM)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, item, a, b in _passages(rare, *rare.find(words, first), first):
-            score, begin, end = align(rare.words[rare.first[item] : rare.first[item + 1]], words[a:b])
+        for text, item, a, b in _passages(items, words, first, least_score):
+            score, begin, end = align(items.words[items.first[item] : items.first[item + 1]], words[a:b])
             if score >= least_score and score > best.get((text, item), (0.0,))[0]:
                 best[text, item] = score, int(a - first[text]) + begin, int(a - first[text]) + end
         texts = pa.array([t for t, _ in best], pa.int64())
-        ids = rare.ids[np.array([i for _, i in best], np.int64)]
+        ids = items.ids[np.array([i for _, i in best], np.int64)]
         columns = list(zip(*best.values(), strict=True)) or [[], [], []]
         return pa.table(
             {

@@ -183,6 +183,25 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert contamination.benchmark_matches(docs, benchmark.where("false")).count() == 0
 
 
+def test_edited_copies_are_found_beside_a_full_one(spark):
+    words = [f"w{i}" for i in range(30)]
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(0, " ".join(words)), *((i, edited) for i in range(1, 6)), (6, "w0 w1 w2 and others")], "doc_id long, text string")
+    found = contamination.benchmark_matches(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.score, 2) for r in found} == {0: 1.0} | dict.fromkeys(range(1, 6), 0.72)
+
+
+def test_no_alignment_exceeds_its_bound():
+    draw = np.random.default_rng(3)
+    size, length = draw.integers(1, 12, 50), draw.integers(1, 24, 50)
+    first, start = np.append(0, np.cumsum(size)), np.append(0, np.cumsum(length))
+    items = contamination.Items(np.arange(50), draw.integers(0, 9, first[-1]).astype(np.uint64), first)
+    words = draw.integers(0, 9, start[-1]).astype(np.uint64)
+    bounds = contamination.score_bounds(items, words, np.arange(50), start[:-1], start[1:])
+    scores = [contamination.align(items.words[first[i] : first[i + 1]], words[start[i] : start[i + 1]])[0] for i in range(50)]
+    assert (bounds >= scores).all()
+
+
 def test_alignment_score_equals_the_full_table():
     draw = random.Random(1)
     for _ in range(200):
