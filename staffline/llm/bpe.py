@@ -2,10 +2,9 @@
 
 Texts are cut into chunks at places that their content decides, so equal passages
 give equal chunks wherever they stand. A batch's distinct chunks are encoded once
-and their tokens copied to every place. A cut is exact where the tokenizer's
-pattern always splits: before a space that leads a word. At any other cut the two
-chunks are joined and encoded again as one, until both ends are such places; the
-result then equals that of encoding the whole text.
+and their tokens copied to every place. Texts are cut only where the tokenizer's
+pattern always splits, before a space that leads a word, so the tokens of all chunks
+in a row are those of the whole text.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import shards as S
-from staffline.llm.tokens import pieces, prefix_hashes, range_hashes, text_buffer
+from staffline.llm.tokens import pieces, prefix_hashes, range_hashes, ranges, text_buffer
 
 #: One in so many candidate places is no cut. Short chunks repeat far more often than long ones.
 SKIP_ONE_IN = 8
@@ -38,7 +37,8 @@ _LEADS[ord("<")] = False
 
 
 @cache
-def _tokenizer(path: str):
+def tokenizer(path: str):
+    """The tokenizer of a file, without truncation and padding."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -53,7 +53,7 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all tokens in a row, and where each token's begin."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
+    vocabulary = tokenizer(path).get_vocab(with_added_tokens=True)
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
@@ -83,31 +83,22 @@ def chunks(data: np.ndarray, offsets: np.ndarray, skip_one_in: int = SKIP_ONE_IN
     return np.flatnonzero(cut[:-1])
 
 
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return np.arange(int(size.sum())) + np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size)
-
-
 def encode_texts(column: pa.Array | pa.ChunkedArray, path: str, skip_one_in: int = SKIP_ONE_IN) -> pa.Array:
     """Token ids of each text; a null text has none."""
     data, offsets = text_buffer(column)
     start = np.concatenate([np.zeros(0, np.int64), *(chunks(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], skip_one_in) + offsets[a] for a, b in pieces(offsets))])
-    end = np.append(start[1:], len(data))[: len(start)]
-    keys = np.zeros(len(start), np.uint64)
-    for a, b in pieces(offsets):
-        i, j = np.searchsorted(start, [offsets[a], offsets[b]])
-        keys[i:j] = range_hashes(prefix_hashes(data[offsets[a] : offsets[b]]), start[i:j] - offsets[a], end[i:j] - offsets[a])
-    _, first, back = np.unique(keys, return_index=True, return_inverse=True)
-    raw = data.tobytes()
+    # Equal chunks are those of equal bytes; hashes alone could take two for one.
+    spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(np.append(start, len(data))), pa.py_buffer(data)]).dictionary_encode()
+    back = spelt.indices.to_numpy()
     ids, size = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for k in range(0, len(first), ENCODE_AT_ONCE):
-        rows = first[k : k + ENCODE_AT_ONCE]
-        found = _tokenizer(path).encode_batch_fast([raw[a:b].decode() for a, b in zip(start[rows].tolist(), end[rows].tolist(), strict=True)], add_special_tokens=False)
+    for k in range(0, len(spelt.dictionary), ENCODE_AT_ONCE):
+        found = tokenizer(path).encode_batch_fast([x.decode() for x in spelt.dictionary.slice(k, ENCODE_AT_ONCE).to_pylist()], add_special_tokens=False)
         ids += [np.array(x.ids, np.int32) for x in found]
         size.append(np.array([len(x) for x in found], np.int64))
         ids = [np.concatenate(ids)]
     flat, size = ids[0], np.concatenate(size)
     at = np.append(0, np.cumsum(size))
-    tokens = flat[_ranges(at[back], size[back])] if len(back) else flat
+    tokens = flat[ranges(at[back], size[back])] if len(back) else flat
     ends = np.append(0, np.cumsum(size[back] if len(back) else size))[np.searchsorted(start, offsets)]
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
 
@@ -118,7 +109,7 @@ def decode_ids(column: pa.Array, path: str) -> pa.Array:
     ids = column.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
     ids = np.where((ids < 0) | (ids >= len(first) - 1), len(first) - 1, ids)
     size = np.append(np.diff(first), 0)[ids]
-    data = letters[_ranges(first[ids], size)] if len(ids) else np.zeros(0, np.uint8)
+    data = letters[ranges(first[ids], size)] if len(ids) else np.zeros(0, np.uint8)
     count = pa.compute.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
     ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(count))]
     found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])

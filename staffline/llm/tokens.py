@@ -143,6 +143,11 @@ def inside(first: np.ndarray, length: int) -> np.ndarray:
     return ok
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    return np.arange(int(size.sum())) + np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Least of every ``width`` consecutive values."""
     have, out = 1, values
