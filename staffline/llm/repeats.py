@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import shards as S
-from staffline.llm.tokens import Words, covered, inside, pieces, run_hashes, sliding_min, text_buffer, word_hashes
+from staffline.llm.tokens import Words, covered, inside, mix, pieces, run_hashes, sliding_min, text_buffer, word_hashes
 
 WINDOW, SEED = 20, 8
 
@@ -42,7 +42,8 @@ class _Windows:
         self.at = np.flatnonzero(inside(self.first, window))
         self.window = window
         seeds = sliding_min(run_hashes(self.words, seed), window - seed + 1)
-        self.seed = seeds[self.at] if len(self.at) else np.zeros(0, np.uint64)
+        # The smallest hashes begin with zeros; mixed again, they spread over all buckets.
+        self.seed = mix(seeds[self.at]) if len(self.at) else np.zeros(0, np.uint64)
 
     def seeds(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct seeds, and which of them stand in two places of this shard."""

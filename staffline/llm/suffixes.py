@@ -141,7 +141,8 @@ class _Snippets:
                 continue
             prefix = prefix_hashes(part)
             at = np.flatnonzero(inside(own, length))
-            least = sliding_min(rolling(prefix, seed), length - seed + 1)[at]
+            # The smallest hashes begin with zeros; mixed again, they spread over all buckets.
+            least = mix(sliding_min(rolling(prefix, seed), length - seed + 1)[at])
             if not len(at):
                 continue
             new = np.ones(len(at), bool)

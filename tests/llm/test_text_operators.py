@@ -135,6 +135,23 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     assert got == set(jaccard._cells(often, 3).tolist())
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 40_000, 8_000])
+def test_each_pair_of_a_region_is_written_once(spark, shard_bytes):
+    # Made-up rows: groups of ten near copies, which share most of their keys.
+    draw = random.Random(6)
+    base = [[f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(12)]
+    rows = [(10 * g + i, " ".join([*words[:i], "changed", *words[i + 1 :]])) for g, words in enumerate(base) for i in range(10)]
+    found = jaccard._regions(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80, shard_bytes).where("partner is not null")
+    assert 108 <= found.count() == found.select("a", "partner").distinct().count() < 2 * 120
+
+
+def test_seeds_spread_over_all_buckets(rows):
+    table = pa.table({"text": [t for _, t in rows]})
+    for seeds in (suffixes._Snippets(table, 50, 20).seeds()[0], repeats._Windows(table, 20, 8).seeds()[0]):
+        sizes = np.histogram(seeds >> np.uint64(61), np.arange(9))[0]
+        assert sizes.max() < 2 * sizes.mean()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -162,13 +179,23 @@ def test_encoding_equals_that_of_whole_texts(spark, docs, rows, empty):
     odd = ["a  <|endoftext|> b", " <|endoftext|>x", "don't 's  'll 12 3...  !", "\x00   　 b", "tab\t\tx \r\n y", "你好 \U0001f600 ok"]
     more = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     got = {r.doc_id: r for r in bpe.decode(bpe.encode(more, path), path).collect()}
-    plain = bpe._tokenizer(path)
+    plain = bpe.tokenizer(path)
     for i, text in [*rows, *((1000 + i, t) for i, t in enumerate(odd))]:
         assert got[i].token_ids == plain.encode(text or "", add_special_tokens=False).ids
         assert got[i].text == plain.decode(got[i].token_ids, skip_special_tokens=False) == (text or "")
     assert bpe.encode(empty, path).count() == 0
 
 
+def test_words_of_equal_hash_keep_their_own_tokens():
+    # Two made-up words that every polynomial hash of 64 bits takes for one.
+    word = "a"
+    for _ in range(11):
+        word += word.translate({97: 98, 98: 97})
+    texts = [word, word.translate({97: 98, 98: 97})]
+    path = bpe.default_tokenizer()
+    assert bpe.encode_texts(pa.array(texts), path).to_pylist() == [bpe.tokenizer(path).encode(t).ids for t in texts]
+
+
 def test_edited_benchmark_items_are_found(spark, docs):
     draw = random.Random(2)
     items = [(i, " ".join(f"w{draw.randrange(10**6)}" for _ in range(30))) for i in range(20)]
