@@ -21,6 +21,7 @@ Every comparison is exact, and none is left out.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
@@ -44,7 +45,11 @@ PIVOTS = 8
 #: How many documents make a shingle common. Results don't depend on it.
 COMMON_IN = 8
 
-SETS = "doc_id bigint, region bigint, shingles binary"
+#: A document without an id, which belongs to no region.
+NO_ID = -(1 << 63)
+
+#: What a shard tells of itself, beside what it asks others: pairs of documents, and sizes of sets.
+PAIRS, SIZES = -1, -2
 
 
 def shingle_sets(column: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +185,10 @@ def _send(keys: np.ndarray, docs: np.ndarray, shard: int, buckets: int) -> pa.Ta
 
 
 def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> DataFrame:
-    """Rows (kind, a, b): kind 0 says that documents a and b share a region, kind 1 that document a has b shingles."""
+    """Rows with a partner: documents a and partner share a region. Others: document a has n_shingles.
+
+    Only documents that share a region bring their shingles and the digest of these (content).
+    """
     count = S.shard_count(docs, shard_bytes)
     dealt = S.deal(docs, count)
 
@@ -190,6 +198,8 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         usual = np.isin(_cells(found, count), np.concatenate(common)) if common else np.zeros(len(found), bool)
         keys, text = region_keys(found, first, percent, usual)
         ids = S.ids_of(table)
+        has_id = ids[text] != NO_ID
+        keys, text = keys[has_id], text[has_id]
         order = np.lexsort((text, keys))
         keys, doc = keys[order], ids[text[order]]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
@@ -198,28 +208,56 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         shard = S.shard_of(table)
         own = pa.table(
             {
-                "bucket": pa.array([shard % count] * 2, pa.int32()),
-                "shard": pa.array([-1, -2], pa.int32()),
-                "keys": pa.array([pairs[0].tobytes(), ids.tobytes()], pa.binary()),
-                "extra": pa.array([pairs[1].tobytes(), np.diff(first).astype(np.int64).tobytes()], pa.binary()),
+                "bucket": pa.array([shard] * 2, pa.int32()),
+                "shard": pa.array([PAIRS, SIZES], pa.int32()),
+                "keys": pa.array([pairs[0].tobytes(), np.diff(first).astype(np.int64).tobytes()], pa.binary()),
+                "extra": pa.array([pairs[1].tobytes(), None], pa.binary()),
             }
         )
         return pa.concat_tables([_send(keys[new], doc[new], shard, count), own])
 
     def meet(table: pa.Table) -> pa.Table:
-        own = {kind: table.filter(pa.compute.equal(table["shard"], kind)) for kind in (-1, -2)}
+        """What each shard's documents meet here, and what the shard of this number told of its own."""
+        own = table.filter(pa.compute.less(table["shard"], 0))
         table = table.filter(pa.compute.greater_equal(table["shard"], 0))
-        keys, docs = S.unpack(table, "keys", np.uint32)[0], S.unpack(table, "extra", np.int64)[0]
+        keys, n = S.unpack(table, "keys", np.uint32)
+        docs, shard = S.unpack(table, "extra", np.int64)[0], np.repeat(table["shard"].to_numpy(), n)
         order = np.lexsort((docs, keys))
-        keys, docs = keys[order], docs[order]
+        keys, docs, shard = keys[order], docs[order], shard[order]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-        head = docs[new][np.cumsum(new) - 1] if len(keys) else docs
-        pairs = np.unique(np.stack([docs, head])[:, docs != head], axis=1)
-        a = [pairs[0], *(S.unpack(own[k], "keys", np.int64)[0] for k in (-1, -2))]
-        b = [pairs[1], *(S.unpack(own[k], "extra", np.int64)[0] for k in (-1, -2))]
-        return pa.table({"kind": np.repeat(np.array([0, 0, 1], np.int32), [len(x) for x in a]), "a": np.concatenate(a), "b": np.concatenate(b)})
+        run = np.cumsum(new) - 1
+        several = np.bincount(run)[run] > 1 if len(keys) else new
+        head = docs[new][run] if len(keys) else docs
+        shard, docs, head = np.unique(np.stack([shard[several], docs[several], head[several]]), axis=1)
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        parts = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(shard)], strict=True)) if len(cuts) else []
+        return pa.table(
+            {
+                "shard": pa.array([*shard[cuts].tolist(), *own["bucket"].to_pylist()], pa.int32()),
+                "kind": pa.array([*[PAIRS] * len(parts), *own["shard"].to_pylist()], pa.int32()),
+                "docs": pa.array([*(docs[i:j].tobytes() for i, j in parts), *own["keys"].to_pylist()], pa.binary()),
+                "partners": pa.array([*(head[i:j].tobytes() for i, j in parts), *own["extra"].to_pylist()], pa.binary()),
+            }
+        )
 
-    return S.by_bucket(S.with_answers(dealt, _common_cells(dealt, words, count), ask, S.MESSAGE), meet, "kind int, a bigint, b bigint")
+    def tell(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """Each pair once, however many keys it shares, and the shingles of documents that have a partner."""
+        sizes = S.unpack(answers.filter(pa.compute.equal(answers["kind"], SIZES)), "docs", np.int64)[0]
+        answers = answers.filter(pa.compute.equal(answers["kind"], PAIRS))
+        docs, partners = S.unpack(answers, "docs", np.int64)[0], S.unpack(answers, "partners", np.int64)[0]
+        pairs = np.unique(np.stack([docs, partners])[:, docs != partners], axis=1)
+        met = np.isin(S.ids_of(table), np.append(docs, partners)) & (sizes > 0)
+        found, first = shingle_sets(table["text"].filter(pa.array(met)), words)
+        sets: list[bytes | None] = [None] * len(table)
+        for row, i, j in zip(np.flatnonzero(met).tolist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+            sets[row] = found[i:j].tobytes()
+        links = pa.table({"a": pairs[0], "partner": pairs[1]})
+        rows = pa.table({"a": table["doc_id"], "n_shingles": sizes, "content": pa.array([x and hashlib.md5(x).digest() for x in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())})
+        return pa.concat_tables([links, rows], promote_options="default").select(["a", "partner", "n_shingles", "content", "shingles"])
+
+    sent = S.with_answers(dealt, _common_cells(dealt, words, count), ask, S.MESSAGE)
+    met = S.by_bucket(sent, meet, "shard int, kind int, docs binary, partners binary")
+    return S.with_answers(dealt, met, tell, "a bigint, partner bigint, n_shingles bigint, content binary, shingles binary")
 
 
 def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = None, group: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -320,31 +358,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block:
         raise ValueError("percent must be between 1 and 100, and words positive")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = _regions(docs, words, percent, shard_bytes).checkpoint()
-    null = F.lit(-(1 << 63))
-    regions = components(found.where((F.col("kind") == 0) & (F.col("b") != null) & (F.col("a") != null)).select("a", "b"))
+    regions = components(found.where("partner is not null").select("a", F.col("partner").alias("b")))
     regions = S.written(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
-
-    def sets_of(batch: pa.RecordBatch) -> pa.Table:
-        found, first = shingle_sets(batch["text"], words)
-        return pa.table({"doc_id": batch["doc_id"], "region": batch["region"], "shingles": pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
-
-    sets = docs.join(regions, "doc_id").mapInArrow(S.batches(sets_of), SETS)
-    sets = sets.where("length(shingles) > 0").withColumn("content", F.md5("shingles")).checkpoint()
-    first = sets.groupBy("region", "content").agg(F.min("doc_id").alias("first"))
-    copies = sets.select("region", "content", "doc_id").join(first, ["region", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    sets = found.where("shingles is not null").select(F.col("a").alias("doc_id"), "content", "shingles")
+    placed = sets.select("doc_id", "content").join(regions, "doc_id")
+    first = placed.groupBy("region", "content").agg(F.min("doc_id").alias("first"))
+    copies = placed.join(first, ["region", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     blocks = first.groupBy("region").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = first.withColumnRenamed("first", "doc_id").join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     pivots = members.where("blocks > 1").groupBy("region", F.pmod(F.xxhash64("content"), F.lit(PIVOTS)).alias("k")).agg(F.min_by(F.struct("doc_id", "content", "blocks"), "content").alias("pivot"))
     shared = pivots.select("region", "pivot.*").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = members.select("region", "block", "doc_id", "content").union(shared.select("region", "block", "doc_id", "content")).distinct()
     cells = cells.select(F.xxhash64("region", "block").alias("cell"), "doc_id", "content", F.lit(True).alias("loose"), F.col("doc_id").alias("known"))
-    sets = sets.select("doc_id", "content", "shingles")
     links = _compare(cells.join(sets, ["doc_id", "content"]), percent).union(copies.where("a != b")).checkpoint()
     groups = components(links)
     if not blocks.where("blocks > 1").isEmpty():
         cells = _across_blocks(members.where("blocks > 1"), groups.checkpoint(), block)
         groups = components(links.union(_compare(cells.join(sets, ["doc_id", "content"]), percent)))
-    sizes = found.where("kind = 1").select(F.when(F.col("a") != null, F.col("a")).alias("doc_id"), F.col("b").alias("n_shingles"))
+    sizes = found.where("partner is null").select(F.col("a").alias("doc_id"), "n_shingles")
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
