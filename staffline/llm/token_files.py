@@ -19,6 +19,7 @@ The last four are little-endian unsigned numbers of 32 bits.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,10 +43,24 @@ SHARD_IDS = 2 << 20
 #: How often a pair must occur to become a rule.
 LEAST = 16
 
-#: Pairs of one pass occur at least this share as often as the most frequent one.
-SHARE = 0.4
+#: Pairs that are frequent enough become rules together; once none is left, one in so many suffices.
+STEP = 8
 
-SYMBOLS = 1 << 16
+#: Symbols have 16 bits, so that pairs have 32. The last one stands for none.
+NO_SYMBOL, NO_PAIR = 0xFFFF, np.uint32(0xFFFFFFFF)
+
+#: How the vocabulary marks the last token of a word.
+WORD_END = "</w>"
+
+KEPT_WORDS, TOGETHER = 300_000, 200
+
+#: Marks that are tokens of their own behind a letter.
+MARK = np.zeros(256, bool)
+MARK[list(b".,;:!?")] = True
+
+NO_LETTER = re.compile(rb"[\x00-@\[-`{-\x7f]")
+
+ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
 
 SHARD = "part int, before bigint, ids bigint, base int, doc_ids array<bigint>, symbols array<bigint>, left binary, right binary, lengths binary, sequence binary"
 
@@ -91,81 +106,139 @@ def _alternate(at: np.ndarray, pair: np.ndarray) -> np.ndarray:
     return (at - at[new][np.cumsum(new) - 1]) % 2 == 0
 
 
+def _frequent(ordered: np.ndarray, often: int) -> np.ndarray:
+    """Of sorted pairs those that occur so often."""
+    found = ordered[: len(ordered) - often + 1]
+    found = found[found == ordered[often - 1 :]] if len(ordered) >= often else ordered[:0]
+    return found[np.append(True, found[1:] != found[:-1])[: len(found)]]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = LEAST) -> tuple[Grammar, np.ndarray]:
     """The grammar of a sequence, and how many symbols each document has. ends: where documents end."""
     sequence = ids.astype(np.uint32)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    left, right, lengths = [], [], np.zeros(0, np.int64)
-    used = 0
-    while len(sequence) > 1 and base + used < SYMBOLS:
+    none = np.zeros(0, np.uint32)
+    left, right, lengths = [none], [none], np.zeros(0, np.int64)
+    used, often = 0, max(least, len(ids) // 64)
+    while base + used < NO_SYMBOL:
         pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
-        inner = ~last[:-1]
-        ordered = np.sort(pairs[inner])
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
-        count = np.diff(np.append(first, len(ordered)))
-        most = count.max(initial=0)
-        if most < least:
+        pairs[last[:-1]] = NO_PAIR
+        ordered = np.sort(pairs)
+        ordered = ordered[: np.searchsorted(ordered, NO_PAIR)]
+        while not len(chosen := _frequent(ordered, often)) and often > least:
+            often = max(least, often // STEP)
+        if not len(chosen):
             break
-        often = np.flatnonzero(count >= max(least, SHARE * most))
-        often = np.sort(often[np.argsort(-count[often], kind="stable")][: SYMBOLS - base - used])
-        chosen, count = ordered[first[often]], count[often]
-        begins, follows = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
-        begins[chosen >> np.uint32(16)], follows[chosen & np.uint32(0xFFFF)] = True, True
-        at = np.flatnonzero(begins[sequence[:-1]] & follows[sequence[1:]] & inner)
+        rank = np.argsort(np.searchsorted(ordered, chosen) - np.searchsorted(ordered, chosen, "right"), kind="stable")
+        if len(chosen) > NO_SYMBOL - base - used:
+            chosen = np.sort(chosen[rank[: NO_SYMBOL - base - used]])
+            rank = np.argsort(np.searchsorted(ordered, chosen) - np.searchsorted(ordered, chosen, "right"), kind="stable")
+        # A small table passes over most other pairs.
+        digest = lambda x: (x * np.uint32(0x9E3779B1)) >> np.uint32(14)
+        likely = np.zeros(1 << 18, bool)
+        likely[digest(chosen)] = True
+        at = np.flatnonzero(likely[digest(pairs)])
         kind = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         found = chosen[kind] == pairs[at]
         at, kind = at[found], kind[found]
         turn = _alternate(at, kind)
         at, kind = at[turn], kind[turn]
         # Of pairs that overlap, the more frequent one stays.
-        rank = np.empty(len(chosen), np.int64)
-        rank[np.argsort(-count, kind="stable")] = np.arange(len(chosen))
-        near, order = np.diff(at) == 1, rank[kind]
+        place = np.empty_like(rank)
+        place[rank] = np.arange(len(rank))
+        near, order = np.diff(at) == 1, place[kind]
         stays = np.ones(len(at), bool)
         stays[1:] &= ~near | (order[1:] < order[:-1])
         stays[:-1] &= ~near | (order[:-1] < order[1:])
         at, kind = at[stays], kind[stays]
-        rules, kind = np.unique(kind, return_inverse=True)
-        a, b = chosen[rules] >> np.uint32(16), chosen[rules] & np.uint32(0xFFFF)
+        has = np.bincount(kind, minlength=len(chosen)) > 0
+        a, b = chosen[has] >> np.uint32(16), chosen[has] & np.uint32(0xFFFF)
         size = np.append(np.ones(base, np.int64), lengths)
         left.append(a)
         right.append(b)
         lengths = np.append(lengths, size[a] + size[b])
-        sequence[at] = base + used + kind
+        sequence[at] = (base + used + np.cumsum(has) - 1)[kind]
         last[at] = last[at + 1]
-        used += len(rules)
+        used += len(a)
         kept = np.ones(len(sequence), bool)
         kept[at + 1] = False
         sequence, last = sequence[kept], last[kept]
-    none = np.zeros(0, np.uint32)
-    grammar = Grammar(base, np.concatenate([none, *left]), np.concatenate([none, *right]), lengths, sequence)
-    return grammar, np.diff(np.flatnonzero(last) + 1, prepend=0)
+    return Grammar(base, np.concatenate(left), np.concatenate(right), lengths, sequence), np.diff(np.flatnonzero(last) + 1, prepend=0)
 
 
-def encode_words(column: pa.Array | pa.ChunkedArray, path: str, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each followed by ``end``, and where they end. Equal words are encoded once.
+def split_marks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words, and where each text's begin; a mark behind a word's last letter is a word itself."""
+    data, end = words.data, words.end
+    before = data[np.maximum(end - 2, 0)]
+    letter = ASCII_LETTER[before] | ((data[np.maximum(end - 3, 0)] == 0xC3) & (before != 0x97) & (before != 0xB7) & (end - words.start > 2))
+    marked = np.flatnonzero(MARK[data[end - 1]] & letter & (end - words.start > 1)) if len(end) else np.zeros(0, np.int64)
+    start, end = np.insert(words.start, marked + 1, end[marked] - 1), np.insert(end, marked, end[marked] - 1)
+    return start, end, words.first + np.searchsorted(marked, words.first)
 
-    For tokenizers that split at white space and drop it.
+
+class WordCoder:
+    """Ids of words. Each new word is encoded once; ``KEPT_WORDS`` at most are remembered.
+
+    For tokenizers that drop white space, split at it, and split marks from letters.
     """
-    data, offsets = text_buffer(column)
-    ids, ends, total = [np.zeros(0, np.uint32)], [], 0
-    for a, b in pieces(offsets, 4 << 20):
-        part = data[offsets[a] : offsets[b]]
-        words = Words(part, offsets[a : b + 1] - offsets[a])
-        size = words.end - words.start
-        spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(part[ranges(words.start, size)])]).dictionary_encode()
-        found = tokenizer(path).encode_batch_fast([w.decode() for w in spelt.dictionary.to_pylist()], add_special_tokens=False)
-        coded = [np.array(x.ids, np.uint32) for x in found] + [np.array([end], np.uint32)]
-        length = np.array([len(x) for x in coded])
-        word = np.insert(spelt.indices.to_numpy().astype(np.int64), words.first[1:], len(found))
-        ids.append(np.concatenate(coded)[ranges((np.cumsum(length) - length)[word], length[word])])
-        ends.append(np.cumsum(length[word])[words.first[1:] + np.arange(b - a)] + total)
-        total += len(ids[-1])
-    return np.concatenate(ids), np.concatenate([np.zeros(0, np.int64), *ends])
-
-
-def _shards(batches: Iterator[pa.RecordBatch], path: str, end: int, shard_ids: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+
+    def __init__(self, path: str, end: int):
+        self.tokenizer, self.end = tokenizer(path), end
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)], bool)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.size = np.array([self.end], np.uint32), np.ones(1, np.int64)
+
+    def _encode(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids and sizes of words. Many are encoded as one text, unless some of them are split further."""
+        ids, sizes = [], []
+        lists = [words[k : k + TOGETHER] for k in range(0, len(words), TOGETHER)]
+        for some, found in zip(lists, self.tokenizer.encode_batch_fast([" ".join(x) for x in lists], add_special_tokens=False), strict=True):
+            flat = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[flat]) + 1
+            if len(ends) == len(some) and ends[-1] == len(flat):
+                sizes.append(np.diff(ends, prepend=0))
+            else:
+                each = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                flat, ends = np.array([i for x in each for i in x], np.uint32), None
+                sizes.append(np.array([len(x) for x in each], np.int64))
+            ids.append(flat)
+        return ids, sizes
+
+    def codes(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word, which names its place in ``ids``. The number 0 is the end of a text."""
+        if len(self.known) > KEPT_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.known]
+        # Words with other characters than letters are likely to be split further; they come last, together.
+        new.sort(key=lambda w: NO_LETTER.search(w) is not None)
+        self.known.update(zip(new, range(len(self.size), len(self.size) + len(new)), strict=True))
+        ids, sizes = self._encode([w.decode() for w in new])
+        self.ids, self.size = np.concatenate([self.ids, *ids]), np.concatenate([self.size, *sizes])
+        return np.array([self.known[w] for w in words], np.int64)
+
+    def encode(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each followed by the end, and where they end."""
+        data, offsets = text_buffer(column)
+        ids, ends, total = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+        for a, b in pieces(offsets, 2 << 20):
+            start, end, first = split_marks(Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
+            size = end - start
+            letters = data[offsets[a] : offsets[b]][ranges(start, size)]
+            spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(letters)]).dictionary_encode()
+            code = np.insert(self.codes(spelt.dictionary.to_pylist())[spelt.indices.to_numpy()], first[1:], 0)
+            length = self.size[code]
+            ids.append(self.ids[ranges((np.cumsum(self.size) - self.size)[code], length)])
+            ends.append(np.cumsum(length)[first[1:] + np.arange(b - a)] + total)
+            total += len(ids[-1])
+        return np.concatenate(ids), np.concatenate(ends)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], coder: WordCoder, shard_ids: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, token ids and ends of documents, a shard at a time."""
     held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
@@ -177,7 +250,7 @@ def _shards(batches: Iterator[pa.RecordBatch], path: str, end: int, shard_ids: i
         texts = batch["text"]
         size = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
         for a, b in pieces(np.append(0, np.cumsum(size)), 4 * shard_ids):
-            held.append((batch["doc_id"].slice(a, b - a), *encode_words(texts.slice(a, b - a), path, end)))
+            held.append((batch["doc_id"].slice(a, b - a), *coder.encode(texts.slice(a, b - a))))
             if sum(len(ids) for _, ids, _ in held) >= shard_ids:
                 yield joined()
                 held.clear()
@@ -190,16 +263,16 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end: int = END, s
 
     ``docs`` needs doc_id and text; other columns are ignored. A null id comes first, rows
     with one id go by their texts. ``path`` names the file, readable on every executor, of a
-    tokenizer that splits at white space and has less than 65536 ids. Each text is followed
+    tokenizer as :class:`WordCoder` needs it, with less than 65536 ids. Each text is followed
     by the id ``end``, so a null or blank one is an end only. No special tokens are added.
     """
     base = max(tokenizer(path).get_vocab_size(with_added_tokens=True), end + 1)
-    if base > SYMBOLS:
+    if base > NO_SYMBOL:
         raise ValueError("the tokenizer has more ids than a symbol can hold")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for doc_ids, ids, ends in _shards(batches, path, end, shard_ids):
+        for doc_ids, ids, ends in _shards(batches, WordCoder(path, end), shard_ids):
             found, symbols = compress(ids, ends, base)
             packed = {n: pa.array([getattr(found, n).astype("<u4").tobytes()], pa.binary()) for n in ("left", "right", "lengths", "sequence")}
             numbers = {"part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()), "ids": pa.array([len(ids)], pa.int64()), "base": pa.array([base], pa.int32())}

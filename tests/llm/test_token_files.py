@@ -13,8 +13,8 @@ from staffline.llm import bpe, token_files
 
 def test_files_hold_the_ids_of_whole_texts_in_order(spark, scratch):
     draw = random.Random(8)
-    some = lambda n: " ".join(draw.choice(["Über", "don't", "12.5", "naïve,", "слово", "你好吗", "x" * 30]) for _ in range(n))
-    odd = ["a\x0bb\x0c c\r\nd", "x\x1cy\x85z　q\xa0", "Σ Σας ΣΑΣ", "a ́b", "<|endoftext|> x<|endoftext|>y", "\x00 İI", None, "", " \n", "same", some(400_000)]
+    some = lambda n: " ".join(draw.choice(["Über", "don't", "12.5", "naïve,", "слово", "你好吗", "word.", "ещё,", "a_b", "x" * 30]) for _ in range(n))
+    odd = ["and, and. and... and,, é, é; ×, ÷. —, I'll. it's, 's, a.b, <|endoftext|>, x., .x ,,", "a\x0bb\x0c c\r\nd", "x\x1cy\x85z　q\xa0", "Σ Σας ΣΑΣ", "a ́b", "<|endoftext|> x<|endoftext|>y", "\x00 İI", None, "", " \n", "same", some(400_000)]
     rows = [(7 * i - 20, t) for i, t in enumerate(odd + [some(draw.randint(1, 300)) for _ in range(60)])] + [(None, "no id"), (1000, "b"), (1000, "a"), (1000, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"part": F.lit("x"), "start": F.lit(1), "ids": F.lit(None).cast("string")}).repartition(4)
     path = token_files.default_tokenizer()
