@@ -23,6 +23,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ SHARD_IDS = 2 << 20
 LEAST = 16
 
 #: Pairs that are frequent enough become rules together; once none is left, one in so many suffices.
-STEP = 8
+STEP = 16
 
 #: Symbols have 16 bits, so that pairs have 32. The last one stands for none.
 NO_SYMBOL, NO_PAIR = 0xFFFF, np.uint32(0xFFFFFFFF)
@@ -60,6 +61,8 @@ MARK[list(b".,;:!?")] = True
 
 NO_LETTER = re.compile(rb"[\x00-@\[-`{-\x7f]")
 
+LOWER = np.array([ord(chr(b).lower()) if b < 0x80 else b for b in range(256)], np.uint8)
+
 ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
 
 SHARD = "part int, before bigint, ids bigint, base int, doc_ids array<bigint>, symbols array<bigint>, left binary, right binary, lengths binary, sequence binary"
@@ -77,7 +80,13 @@ class Grammar:
 
     def expand(self, sequence: np.ndarray | None = None) -> np.ndarray:
         """The ids of some symbols, by default of all."""
+        found, first, size = self.expansions
         sequence = self.sequence if sequence is None else sequence
+        return found[ranges(first[sequence], size[sequence])]
+
+    @cached_property
+    def expansions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that all symbols stand for in a row, and where each symbol's begin and how many they are."""
         rules = np.arange(self.base, self.base + len(self.left))
         while len(nested := np.flatnonzero(rules >= self.base)):
             rule = rules[nested] - self.base
@@ -85,9 +94,7 @@ class Grammar:
             nested = nested + np.arange(len(nested))
             rules[nested], rules[nested + 1] = self.left[rule], self.right[rule]
         size = np.append(np.ones(self.base, np.int64), self.lengths)
-        found = np.append(np.arange(self.base), rules)
-        first = np.cumsum(size) - size
-        return found[ranges(first[sequence], size[sequence])]
+        return np.append(np.arange(self.base), rules), np.cumsum(size) - size, size
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the whole sequence; only symbols that hold some are expanded."""
@@ -187,6 +194,7 @@ class WordCoder:
         self.tokenizer, self.end = tokenizer(path), end
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)], bool)
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("A") == "a"
         self._forget()
 
     def _forget(self) -> None:
@@ -213,13 +221,15 @@ class WordCoder:
         """A number for each word, which names its place in ``ids``. The number 0 is the end of a text."""
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
+        code = np.array([self.known.get(w, -1) for w in words], np.int64)
+        new = [words[i] for i in np.flatnonzero(code < 0).tolist()]
         # Words with other characters than letters are likely to be split further; they come last, together.
         new.sort(key=lambda w: NO_LETTER.search(w) is not None)
         self.known.update(zip(new, range(len(self.size), len(self.size) + len(new)), strict=True))
         ids, sizes = self._encode([w.decode() for w in new])
         self.ids, self.size = np.concatenate([self.ids, *ids]), np.concatenate([self.size, *sizes])
-        return np.array([self.known[w] for w in words], np.int64)
+        code[code < 0] = [self.known[words[i]] for i in np.flatnonzero(code < 0).tolist()]
+        return code
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end, and where they end."""
@@ -229,6 +239,9 @@ class WordCoder:
             start, end, first = split_marks(Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
             size = end - start
             letters = data[offsets[a] : offsets[b]][ranges(start, size)]
+            # Special tokens are spelt in lower case; others' capitals must not make one.
+            if self.lowers and b"<|" not in letters.tobytes():
+                letters = LOWER[letters]
             spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(letters)]).dictionary_encode()
             code = np.insert(self.codes(spelt.dictionary.to_pylist())[spelt.indices.to_numpy()], first[1:], 0)
             length = self.size[code]
