@@ -34,7 +34,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--now", type=dt.datetime.fromisoformat, help="clock of a refresh (default: the current time)")
     parser.add_argument("--store", help="folder that keeps a job's tables between runs")
     parser.add_argument("--periods", nargs="+", metavar="YYYY-MM", help="months to work on instead of those due")
-    parser.add_argument("--table", help="publish under this new catalog table")
+    parser.add_argument("--first", metavar="YYYY-MM", help="first month to read (default: the earliest)")
+    parser.add_argument("--last", metavar="YYYY-MM", help="last month to read (default: the latest)")
+    parser.add_argument("--before", type=dt.date.fromisoformat, help="run date of the edition to compare with")
+    parser.add_argument("--table", help="publish under this name in the catalog")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no --out is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.job or not args.source_dir or args.job not in registry:
         parser.error("give a job from --list and a source folder")
     accepted = inspect.signature(registry[args.job]).parameters
-    given = {name: getattr(args, name) for name in ("as_of", "now", "store", "periods", "table")}
+    given = {name: getattr(args, name) for name in ("as_of", "now", "store", "periods", "first", "last", "before", "table")}
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{args.job} takes no {', '.join(unknown)}")

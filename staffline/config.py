@@ -12,6 +12,7 @@ import datetime as dt
 # Standard run dates used by the packaged jobs in ``staffline.jobs`` when the
 # caller gives none. Production callers pass their own ``as_of`` / ``now``.
 STATEMENT_AS_OF = dt.date(2026, 12, 15)
+EARLIER_STATEMENT = dt.date(2026, 11, 15)
 REFRESH_NOW = dt.datetime(2027, 1, 10, 0, 0, 0)
 
 # Validity intervals: both ends inclusive; this date means "open-ended".

@@ -10,6 +10,7 @@ folder ``store``, or without it to a fresh one under the cluster's shared folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from staffline import config
 from staffline.plans import headcount as hc
 from staffline.plans import refresh as rf
-from staffline.plans import insights, models
+from staffline.plans import insights, models, workforce
 from staffline.plans.compensation import Statement
 from staffline.sources import ingest
 from staffline.streaming import headcount as hc_stream
 from staffline.streaming import payroll as pay_stream
-from staffline.plans.statement_view import publish_statement as publish, save_statement
-from staffline.session import new_run_dir
+from staffline.plans.statement_view import edition_changes, edition_name, publish_edition, save_statement
+from staffline.plans.statement_view import publish_statement as publish
+from staffline.session import new_run_dir, shared_dir
 from staffline.sources.schemas import REFRESH_LOG, SNAPSHOT_COLUMNS
 from staffline.sources.tables import hr_tables
 
@@ -116,6 +118,31 @@ def duplicate_snapshot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return hc.duplicate_snapshot_keys(hr_tables(spark, source_dir).headcount_rows)
 
 
+def retention_by_hire_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = hc.narrow_snapshot(hr_tables(spark, source_dir).headcount_rows, workforce.RETENTION_COLUMNS)
+    return workforce.retention_by_hire_cohort(stored.checkpoint())
+
+
+def snapshot_assignment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    stored = hc.narrow_snapshot(t.headcount_rows, workforce.GAP_COLUMNS).checkpoint()
+    return workforce.snapshot_assignment_gaps(stored, t.assignment_versions)
+
+
+def department_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = hr_tables(spark, source_dir)
+    stored = hc.narrow_snapshot(t.headcount_rows, workforce.TRANSFER_COLUMNS).checkpoint()
+    return workforce.department_transfers(stored, t.ledger_periods, hc.loaded_periods_of(t.headcount_rows))
+
+
+def headcount_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workforce.headcount_rollup(hc.narrow_snapshot(hr_tables(spark, source_dir).headcount_rows, workforce.ROLLUP_COLUMNS))
+
+
+def employment_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workforce.employment_record(hr_tables(spark, source_dir).assignment_versions)
+
+
 def approx_distinct_people_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     return hc.approx_distinct_people_by_department(hr_tables(spark, source_dir).headcount_rows)
 
@@ -153,10 +180,18 @@ def periods_to_refresh(spark: SparkSession, source_dir: str, now: dt.datetime =
 
 def record_refresh(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
                    store: str | None = None, periods: list[str] | None = None) -> DataFrame:
-    """Marks periods (default: those due) as refreshed at ``now``; returns the stored log."""
+    """Marks periods (default: those due) as refreshed at ``now``; returns the stored log.
+
+    On a lasting ``store`` only periods whose movement it holds are marked, since a refresh
+    would pass over the others. Without one the log is that of a first, complete refresh.
+    """
     if periods is None:
         periods = [r.period_name for r in periods_to_refresh(spark, source_dir, now, store).collect()]
-    return _store(spark, store).record_refresh(periods, now)
+    log = _store(spark, store)
+    if store:
+        written = log.periods_in(log.movement_table)
+        periods = [p for p in periods if p in written]
+    return log.record_refresh(periods, now)
 
 
 def load_snapshot(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
@@ -171,6 +206,22 @@ def refresh_headcount(spark: SparkSession, source_dir: str, now: dt.datetime = c
     return rf.refresh_headcount(_store(spark, store), t.headcount_rows, t.ledger_periods, t.position_statuses, now, periods)
 
 
+def headcount_movement_history(spark: SparkSession, source_dir: str, now: dt.datetime = config.REFRESH_NOW,
+                               store: str | None = None, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The movement from period ``first`` to ``last`` as the refresh left it in ``store``.
+
+    Without ``store`` a lasting one of this source is used. Only if it has no movement yet,
+    every month of the source is refreshed first.
+    """
+    lasting = f"{shared_dir(spark)}/staffline/movement-{hashlib.sha1(source_dir.encode()).hexdigest()[:16]}"
+    kept = _store(spark, store or lasting)
+    if not kept.periods_in(kept.movement_table):
+        t = hr_tables(spark, source_dir)
+        periods = [r.period_name for r in hc.loaded_periods_of(t.headcount_rows).collect()]
+        rf.refresh_headcount(kept, t.headcount_rows, t.ledger_periods, t.position_statuses, now, periods)
+    return kept.movement_between(first, last)
+
+
 # --------------------------------------------------------------------------
 # Compensation statement, at the standard statement date
 # --------------------------------------------------------------------------
@@ -322,8 +373,24 @@ def upcoming_vesting_by_month(spark: SparkSession, source_dir: str, as_of: dt.da
 
 def income_by_legal_entity(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
     s = _statement(spark, source_dir, as_of)
-    return insights.income_by_legal_entity(s.total_income, s.main_assignments, s.assignment_details,
-                                           s.reporting_currency)
+    return insights.income_by_legal_entity(s.total_income, _entity_currencies(s))
+
+
+def _entity_currencies(s: Statement) -> DataFrame:
+    return insights.entity_currencies(s.main_assignments, s.assignment_details, s.reporting_currency)
+
+
+def compensation_budget(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    """Expected pay of the twelve months from ``as_of`` on, per legal entity and main currency."""
+    s = _statement(spark, source_dir, as_of)
+    return insights.compensation_budget(_entity_currencies(s), as_of, s.salary_forecast, s.active_reviews,
+                                        s.convert_loans, s.convert_vesting)
+
+
+def pay_against_peers(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF) -> DataFrame:
+    """Each current assignment's salary against the median of the same job and currency."""
+    s = _statement(spark, source_dir, as_of)
+    return insights.pay_against_peers(s.main_assignments, s.assignment_details, s.assignment_salary)
 
 
 # --------------------------------------------------------------------------
@@ -334,6 +401,10 @@ def payroll_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.payroll_monthly_totals(hr_tables(spark, source_dir).payroll_entries)
 
 
+def payroll_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.payroll_bridge(hr_tables(spark, source_dir).payroll_entries)
+
+
 def payroll_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     t = hr_tables(spark, source_dir)
     return insights.payroll_by_department(t.payroll_entries, t.assignment_versions)
@@ -423,3 +494,17 @@ def publish_statement(spark: SparkSession, source_dir: str, as_of: dt.date = con
     """The statement with column comments: saved as the new ``table``, or else as a view of this session."""
     report = compensation_statement(spark, source_dir, as_of)
     return save_statement(report, table) if table else publish(report, "compensation_statement_view")
+
+
+def republish_statement(spark: SparkSession, source_dir: str, as_of: dt.date = config.STATEMENT_AS_OF,
+                        before: dt.date = config.EARLIER_STATEMENT, table: str | None = None) -> DataFrame:
+    """Publishes the statement under the lasting name ``table``; returns whose income differs from ``before``'s edition.
+
+    Without ``table`` the name is one of this source. The earlier edition is published
+    first if it is missing.
+    """
+    name = table or f"compensation_statement_{hashlib.sha1(source_dir.encode()).hexdigest()[:10]}"
+    if before != as_of and not spark.catalog.tableExists(edition_name(name, before)):
+        publish_edition(compensation_statement(spark, source_dir, before), name, before)
+    publish_edition(compensation_statement(spark, source_dir, as_of), name, as_of)
+    return edition_changes(spark, name, before, as_of)

@@ -366,6 +366,48 @@ FROM (SELECT DISTINCT d.login, d.legal_entity_name, r.main_currency
       WHERE d.assignment_id IN (SELECT assignment_id FROM main_assignments WHERE main_asg_flag = 'Y')) p
 JOIN total_income t ON t.login = p.login
 GROUP BY p.legal_entity_name, p.main_currency"""
+    months = ", ".join(f"({m // 12 * 100 + m % 12 + 1})" for m in range(as_of.year * 12 + as_of.month - 1,
+                                                                      as_of.year * 12 + as_of.month + 11))
+    parts = {
+        "salary": "SELECT login, mth_id AS m, salary_amount AS amount FROM salary_forecast",
+        "bonus": ("SELECT subject_login AS login, look_mth_id AS m, bonus_absolute AS amount FROM active_reviews "
+                  "WHERE coalesce(bonus_rsu, 0) = 0"),
+        "signup": ("SELECT login, year(contract_day) * 100 + month(contract_day) AS m, amount FROM convert_loans "
+                   "WHERE loan_type IN ('Sign up', 'Sign up (2 года)')"),
+        "vesting": "SELECT login, year(vest_date) * 100 + month(vest_date) AS m, amount FROM convert_vesting",
+    }
+    sums = ",\n".join(
+        f"  CAST(round(coalesce((SELECT sum(a.amount) FROM ({sql}) a JOIN pairs p ON p.login = a.login WHERE a.m = g.mth_id "
+        f"AND p.legal_entity_name = g.legal_entity_name AND p.main_currency IS NOT DISTINCT FROM g.main_currency), 0), 2) "
+        f"AS DECIMAL(38,2)) AS {name}" for name, sql in parts.items())
+    c["compensation_budget"] = f"""
+WITH pairs AS (SELECT DISTINCT d.login, d.legal_entity_name, r.main_currency
+      FROM assignment_details d JOIN reporting_currency r ON r.login = d.login
+      WHERE d.assignment_id IN (SELECT assignment_id FROM main_assignments WHERE main_asg_flag = 'Y')),
+g AS (SELECT DISTINCT CAST(mth_id AS BIGINT) AS mth_id, legal_entity_name, main_currency
+      FROM pairs CROSS JOIN (VALUES {months}) t(mth_id))
+SELECT *, CAST(salary + bonus + signup + vesting AS DECIMAL(38,2)) AS total FROM (SELECT g.*,
+{sums}
+FROM g)"""
+    # Whole cents and doubled ranks keep the median exact.
+    c["pay_against_peers"] = """
+WITH r AS (SELECT d.assignment_id, d.job_name, s.asg_currency AS currency_id,
+                  CAST(round(s.asg_salary / s.asg_rate, 2) AS DECIMAL(38,2)) AS full_time_pay
+           FROM (SELECT DISTINCT assignment_id, job_name FROM assignment_details
+                 WHERE assignment_id IN (SELECT assignment_id FROM main_assignments)) d
+           JOIN assignment_salary s ON s.assignment_id = d.assignment_id
+           WHERE s.asg_salary IS NOT NULL AND s.asg_currency IS NOT NULL AND s.asg_rate <> 0),
+o AS (SELECT *, row_number() OVER (PARTITION BY job_name, currency_id ORDER BY full_time_pay) AS n,
+             count(*) OVER (PARTITION BY job_name, currency_id) AS peers FROM r),
+m AS (SELECT job_name, currency_id, peers,
+             CAST((CAST(100 * (min(full_time_pay) + max(full_time_pay)) AS HUGEINT) + 1) // 2 AS DECIMAL(38,0))
+               * CAST(0.01 AS DECIMAL(38,2)) AS median_pay
+      FROM o WHERE n IN ((peers + 1) // 2, peers // 2 + 1) GROUP BY ALL)
+SELECT r.assignment_id, r.job_name, r.currency_id, r.full_time_pay, m.peers, CAST(m.median_pay AS DECIMAL(38,2)) AS median_pay,
+       CAST(CASE WHEN m.median_pay <> 0 THEN CAST((2 * CAST(100 * r.full_time_pay AS HUGEINT) * 1000000
+              + CAST(100 * m.median_pay AS HUGEINT)) // (2 * CAST(100 * m.median_pay AS HUGEINT)) AS DECIMAL(38,0))
+              * CAST(0.000001 AS DECIMAL(38,6)) END AS DECIMAL(38,6)) AS ratio
+FROM r JOIN m ON m.job_name = r.job_name AND m.currency_id = r.currency_id"""
     return c
 
 
@@ -402,6 +444,9 @@ _DEPS = {
                                "vesting_entity_windows", "window_header"],
     "upcoming_vesting_by_month": ["vesting_value"],
     "income_by_legal_entity": ["total_income", "assignment_details", "main_assignments", "reporting_currency"],
+    "compensation_budget": ["assignment_details", "main_assignments", "reporting_currency", "salary_forecast",
+                            "active_reviews", "convert_loans", "convert_vesting"],
+    "pay_against_peers": ["main_assignments", "assignment_details", "assignment_salary"],
     "total_income": ["active_employees", "salary_windows", "payment_windows", "loan_windows",
                      "vesting_total_windows"],
 }
@@ -414,7 +459,7 @@ REPORTS = [
     "salary_windows", "price_intervals", "eligible_tranches", "vesting_value", "convert_vesting",
     "vesting_entity_windows", "vesting_total_windows", "eligible_loans", "serviced_loans", "gross_up_loans",
     "convert_loans", "loan_windows", "total_income", "upcoming_vesting_by_month", "income_by_legal_entity",
-    "compensation_statement",
+    "compensation_statement", "compensation_budget", "pay_against_peers",
 ]
 
 
@@ -441,3 +486,14 @@ def compensation_sql(as_of: dt.date) -> dict[str, str]:
     """Report name -> DuckDB SQL computing it at run date ``as_of``."""
     ctes = _ctes(as_of)
     return {name: compose(ctes, name) for name in REPORTS}
+
+
+def statement_changes_sql(as_of: dt.date, before: dt.date) -> str:
+    """Income of the last twelve months per login at two run dates, and how it changed."""
+    old, new = (compensation_sql(day)["total_income"] for day in (before, as_of))
+    return f"""
+SELECT coalesce(o.login, n.login) AS login,
+       CASE WHEN o.login IS NULL THEN 'added' WHEN n.login IS NULL THEN 'removed'
+            WHEN o.income_eff_sum_1 IS NOT DISTINCT FROM n.income_eff_sum_1 THEN 'same' ELSE 'changed' END AS change,
+       o.income_eff_sum_1 AS income_before, n.income_eff_sum_1 AS income_after
+FROM ({old}) o FULL JOIN ({new}) n ON o.login = n.login"""

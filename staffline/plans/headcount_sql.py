@@ -200,6 +200,48 @@ FROM (SELECT party_id, period_name, m, m - row_number() OVER (PARTITION BY party
                    CAST(substr(period_name, 1, 4) AS INTEGER) * 12 + CAST(substr(period_name, 6, 2) AS INTEGER) AS m
             FROM stored WHERE {LIVE} AND party_id IS NOT NULL AND actual_headcount > 0))
 GROUP BY party_id, run""",
+    "retention_by_hire_cohort": f"""
+SELECT cohort, (CAST(substr(m, 1, 4) AS INTEGER) - CAST(substr(cohort, 1, 4) AS INTEGER)) * 12
+         + CAST(substr(m, 6, 2) AS INTEGER) - CAST(substr(cohort, 6, 2) AS INTEGER) AS months_since,
+       count(DISTINCT party_id) AS hired, count(DISTINCT party_id) FILTER (WHERE here) AS employed,
+       CAST((2 * 1000000 * count(DISTINCT party_id) FILTER (WHERE here) + count(DISTINCT party_id))
+            // (2 * count(DISTINCT party_id)) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)) AS retention
+FROM (SELECT p.party_id, p.cohort, t.m, EXISTS (SELECT 1 FROM stored s WHERE s.party_id = p.party_id
+               AND s.period_name = t.m AND {LIVE}) AS here
+      FROM (SELECT party_id, min(period_name) AS cohort FROM stored WHERE {LIVE} AND party_id IS NOT NULL GROUP BY ALL) p
+      JOIN (SELECT DISTINCT period_name AS m FROM stored) t ON t.m >= p.cohort
+      WHERE p.cohort <> (SELECT min(period_name) FROM stored))
+GROUP BY ALL""",
+    "snapshot_assignment_gaps": f"""
+SELECT coalesce(a.period_name, b.period_name) AS period_name, coalesce(a.assignment_id, b.assignment_id) AS assignment_id,
+       CASE WHEN b.period_name IS NULL THEN 'missing' ELSE 'not_active' END AS issue, b.headcount
+FROM (SELECT DISTINCT period_name, assignment_id FROM assignment_versions
+      JOIN (SELECT DISTINCT period_name, last_day(CAST(period_name || '-01' AS DATE)) AS e FROM stored)
+        ON effective_start_date <= e AND e <= effective_end_date WHERE assignment_status_type_id <> 3) a
+FULL JOIN (SELECT period_name, assignment_id, CAST(sum(actual_headcount) AS DECIMAL(38,4)) AS headcount
+           FROM stored WHERE {LIVE} AND assignment_id IS NOT NULL GROUP BY ALL) b
+  ON a.period_name = b.period_name AND a.assignment_id = b.assignment_id
+WHERE a.period_name IS NULL OR b.period_name IS NULL""",
+    "department_transfers": f"""
+SELECT * FROM (WITH d AS (SELECT DISTINCT period_name, party_id, leaf_dep_name FROM stored WHERE {LIVE} AND party_id IS NOT NULL)
+SELECT t.period_name, q.leaf_dep_name AS from_department, p.leaf_dep_name AS to_department,
+       count(DISTINCT p.party_id) AS people
+FROM targets t JOIN d p ON p.period_name = t.period_name
+JOIN d q ON q.period_name = t.prev_period_name AND q.party_id = p.party_id
+WHERE t.q_loaded
+  AND NOT EXISTS (SELECT 1 FROM d x WHERE x.period_name = t.period_name AND x.party_id = p.party_id
+                    AND x.leaf_dep_name IS NOT DISTINCT FROM q.leaf_dep_name)
+  AND NOT EXISTS (SELECT 1 FROM d x WHERE x.period_name = t.prev_period_name AND x.party_id = p.party_id
+                    AND x.leaf_dep_name IS NOT DISTINCT FROM p.leaf_dep_name)
+GROUP BY ALL)""",
+    "headcount_rollup": f"""
+SELECT period_name, level, CASE WHEN level > 0 THEN array_to_string(names[1:level], ' / ') END AS unit_path,
+       CASE WHEN level > 0 THEN names[level] END AS unit_name,
+       CAST(coalesce(sum(actual_headcount), 0) AS DECIMAL(38,4)) AS headcount, count(DISTINCT party_id) AS people
+FROM (SELECT *, CAST(unnest(range(0, coalesce(len(names), 0) + 1)) AS INTEGER) AS level
+      FROM (SELECT *, string_split(department_concat_hier, ' / ') AS names FROM stored WHERE {LIVE}))
+GROUP BY ALL""",
+    "headcount_movement_history": "SELECT * FROM headcount_movement",
     "duplicate_snapshot_keys": f"""
 SELECT period_name, min(assignment_id) AS assignment_id, min(concat_key) AS concat_key,
        count(*) AS copies, count(DISTINCT h) AS variants

@@ -203,13 +203,17 @@ def upcoming_vesting_by_month(vesting_value: DataFrame, as_of: dt.date) -> DataF
     )
 
 
-def income_by_legal_entity(total_income: DataFrame, main_assignments: DataFrame, assignment_details: DataFrame,
-                           reporting_currency: DataFrame) -> DataFrame:
-    """Last past calendar and rolling year income per legal entity and main currency."""
+def entity_currencies(main_assignments: DataFrame, assignment_details: DataFrame,
+                      reporting_currency: DataFrame) -> DataFrame:
+    """The legal entities of each employee's main assignments, with each of their main currencies."""
     main = main_assignments.where(F.col("main_asg_flag") == config.MAIN_FLAG_YES).select("assignment_id").distinct()
     entities = assignment_details.join(main, "assignment_id", "left_semi").select("login", "legal_entity_name")
     currencies = reporting_currency.select("login", "main_currency")
-    pairs = entities.join(currencies, "login").distinct()
+    return entities.join(currencies, "login").distinct()
+
+
+def income_by_legal_entity(total_income: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Last past calendar and rolling year income per legal entity and main currency."""
     joined = pairs.join(total_income.select("login", "income_cal_sum_1", "income_eff_sum_1"), "login")
     return joined.groupBy("legal_entity_name", "main_currency").agg(
         F.countDistinct("login").alias("employees"),
@@ -239,3 +243,93 @@ def payroll_by_department(payroll_entries: DataFrame, assignment_versions: DataF
         F.countDistinct("assignment_id").alias("assignments"),
         F.sum("amount").cast(MONEY38).alias("amount"),
     )
+
+
+def payroll_bridge(payroll_entries: DataFrame) -> DataFrame:
+    """What changed each month's payroll against the month before, per currency.
+
+    Assignments newly paid (started), no longer paid (stopped), and paid more (raised) or
+    less (lowered); closing = opening + their sum. Entries collapse per assignment and
+    month first; each month's pay then also counts as the next month's opening, so months
+    are compared by one aggregate instead of a join.
+    """
+    first = F.trunc("payment_day_dt", "MM")
+    paid = payroll_entries.groupBy("currency_id", "assignment_id", first.alias("month")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY38).alias("pay"))
+    none = F.lit(None).cast(MONEY38)
+    now = paid.select("currency_id", "assignment_id", "month", F.col("pay").alias("now"), none.alias("before"))
+    before = paid.select("currency_id", "assignment_id", F.add_months("month", 1).alias("month"), none.alias("now"),
+                         F.col("pay").alias("before"))
+    pairs = now.unionByName(before).groupBy("currency_id", "assignment_id", "month").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    change = F.col("now") - F.col("before")
+
+    def total(amount: Column, when: Column | None = None) -> Column:
+        return F.coalesce(F.sum(amount if when is None else F.when(when, amount)), F.lit(0)).cast(MONEY38)
+
+    return pairs.groupBy(month_id(F.col("month")).alias("pay_month"), "currency_id").agg(
+        total(F.col("before")).alias("opening"),
+        total(F.col("now"), F.col("before").isNull()).alias("started"),
+        total(-F.col("before"), F.col("now").isNull()).alias("stopped"),
+        total(change, change > 0).alias("raised"),
+        total(change, change < 0).alias("lowered"),
+        total(F.col("now")).alias("closing"),
+    )
+
+
+def pay_against_peers(main_assignments: DataFrame, assignment_details: DataFrame, assignment_salary: DataFrame) -> DataFrame:
+    """Each current assignment's full-time pay against the median of its job and currency.
+
+    The median is taken over whole cents, which doubles hold exactly; values are counted
+    map-side, so a very common job is no hot spot.
+    """
+    jobs = assignment_details.join(main_assignments.select("assignment_id"), "assignment_id", "left_semi") \
+        .select("assignment_id", "job_name").distinct()
+    salaries = assignment_salary.where(
+        F.col("asg_salary").isNotNull() & F.col("asg_currency").isNotNull() & (F.col("asg_rate") != 0))
+    rows = jobs.join(salaries, "assignment_id").select(
+        "assignment_id", "job_name", F.col("asg_currency").alias("currency_id"),
+        F.round(F.col("asg_salary") / F.col("asg_rate"), 2).cast(MONEY38).alias("full_time_pay"))
+    cents = F.percentile((F.col("full_time_pay") * 100).cast("long"), F.lit(0.5))
+    peers = rows.groupBy("job_name", "currency_id").agg(
+        F.count(F.lit(1)).alias("peers"), F.round(cents.cast("decimal(30,1)") / 100, 2).cast(MONEY38).alias("median_pay"))
+    ratio = F.when(F.col("median_pay") != 0, F.round(F.col("full_time_pay") / F.col("median_pay"), 6))
+    # Details name every job, if only by the no-data label.
+    return rows.join(peers, ["job_name", "currency_id"]).select(
+        "assignment_id", "job_name", "currency_id", "full_time_pay", "peers", "median_pay",
+        ratio.cast("decimal(38,6)").alias("ratio"))
+
+
+def compensation_budget(pairs: DataFrame, as_of: dt.date, salary_forecast: DataFrame, active_reviews: DataFrame,
+                        convert_loans: DataFrame, convert_vesting: DataFrame, months: int = 12) -> DataFrame:
+    """Expected pay of the coming months per legal entity and main currency.
+
+    ``pairs`` comes from :func:`entity_currencies`; someone with several pairs counts whole
+    under each. Every pair has a row for every month.
+    """
+    first = as_of.replace(day=1)
+    days = [(first.year * 12 + first.month - 1 + i) for i in range(months)]
+    month_ids = [m // 12 * 100 + m % 12 + 1 for m in days]
+    parts = ("salary", "bonus", "signup", "vesting")
+
+    def part(name: str, rows: DataFrame, month: Column, amount: str) -> DataFrame:
+        sums = rows.withColumn("mth_id", month).where(F.col("mth_id").isin(month_ids)) \
+            .groupBy("login", "mth_id").agg(F.sum(amount).cast("decimal(38,16)").alias("amount"))
+        return sums.select("login", "mth_id", *[(F.col("amount") if p == name else F.lit(None).cast("decimal(38,16)")).alias(p)
+                                                for p in parts])
+
+    reviews = active_reviews.where(F.coalesce("bonus_rsu", F.lit(0)) == 0).withColumnRenamed("subject_login", "login")
+    loans = convert_loans.where(F.col("loan_type").isin(config.LOAN_SIGNUP, config.LOAN_SIGNUP_TWO_YEAR))
+    amounts = (
+        part("salary", salary_forecast, F.col("mth_id"), "salary_amount")
+        .unionByName(part("bonus", reviews, F.col("look_mth_id"), "bonus_absolute"))
+        .unionByName(part("signup", loans, month_id(F.col("contract_day")), "amount"))
+        .unionByName(part("vesting", convert_vesting, month_id(F.col("vest_date")), "amount"))
+    )
+    keys = ["mth_id", "legal_entity_name", "main_currency"]
+    empty = pairs.select("legal_entity_name", "main_currency").distinct().select(
+        F.explode(F.array(*[F.lit(m).cast("long") for m in month_ids])).alias("mth_id"), "legal_entity_name", "main_currency",
+        *[F.lit(None).cast("decimal(38,16)").alias(p) for p in parts])
+    sums = pairs.join(amounts, "login").select(*keys, *parts).unionByName(empty).groupBy(*keys).agg(
+        *[F.round(F.coalesce(F.sum(p), F.lit(0)), 2).cast(MONEY38).alias(p) for p in parts])
+    return sums.withColumn("total", sum((F.col(p) for p in parts[1:]), F.col(parts[0])).cast(MONEY38))

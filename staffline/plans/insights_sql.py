@@ -122,6 +122,45 @@ LEFT JOIN (SELECT DISTINCT assignment_id, effective_start_date, effective_end_da
 GROUP BY ALL"""
 
 
+PAYROLL_BRIDGE = """
+WITH p AS (SELECT currency_id, assignment_id, date_trunc('month', payment_day_dt) AS m, coalesce(sum(amount), 0) AS pay
+           FROM payroll_entries GROUP BY ALL),
+j AS (SELECT coalesce(a.currency_id, b.currency_id) AS currency_id, coalesce(a.m, b.m + INTERVAL 1 MONTH) AS m,
+             a.pay AS now, b.pay AS before
+      FROM p a FULL JOIN p b ON a.assignment_id = b.assignment_id AND a.m = b.m + INTERVAL 1 MONTH
+       AND coalesce(a.currency_id, '-') = coalesce(b.currency_id, '-'))
+SELECT CAST(year(m) * 100 + month(m) AS BIGINT) AS pay_month, currency_id,
+       CAST(coalesce(sum(before), 0) AS DECIMAL(38,2)) AS opening,
+       CAST(coalesce(sum(now) FILTER (WHERE before IS NULL), 0) AS DECIMAL(38,2)) AS started,
+       CAST(coalesce(-sum(before) FILTER (WHERE now IS NULL), 0) AS DECIMAL(38,2)) AS stopped,
+       CAST(coalesce(sum(now - before) FILTER (WHERE now > before), 0) AS DECIMAL(38,2)) AS raised,
+       CAST(coalesce(sum(now - before) FILTER (WHERE now < before), 0) AS DECIMAL(38,2)) AS lowered,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(38,2)) AS closing
+FROM j GROUP BY ALL"""
+
+# Day by day within each span between two changes; gaps and equal neighbours decide where a row ends.
+EMPLOYMENT_RECORD = """
+WITH v AS (SELECT DISTINCT party_id, effective_start_date AS s, effective_end_date AS e, assignment_id, legal_entity_name,
+                  department_name, job_name
+           FROM assignment_versions WHERE assignment_status_type_id <> 3 AND effective_start_date <= effective_end_date),
+cuts AS (SELECT party_id, s AS d FROM v UNION SELECT party_id, CAST(e + INTERVAL 1 DAY AS DATE) FROM v),
+spans AS (SELECT party_id, d, lead(d) OVER (PARTITION BY party_id ORDER BY d) AS nxt FROM cuts),
+held AS (SELECT x.party_id, x.d, x.nxt,
+                coalesce(list_sort(list(DISTINCT v.assignment_id) FILTER (WHERE v.assignment_id IS NOT NULL)), []) AS assignments,
+                coalesce(list_sort(list(DISTINCT v.legal_entity_name) FILTER (WHERE v.legal_entity_name IS NOT NULL)), []) AS legal_entities,
+                coalesce(list_sort(list(DISTINCT v.department_name) FILTER (WHERE v.department_name IS NOT NULL)), []) AS departments,
+                coalesce(list_sort(list(DISTINCT v.job_name) FILTER (WHERE v.job_name IS NOT NULL)), []) AS jobs
+         FROM spans x JOIN v ON v.party_id = x.party_id AND v.s <= x.d AND x.d <= v.e GROUP BY x.party_id, x.d, x.nxt),
+marked AS (SELECT *, CASE WHEN lag(nxt) OVER w = d AND lag(assignments) OVER w = assignments
+                 AND lag(legal_entities) OVER w = legal_entities AND lag(departments) OVER w = departments
+                 AND lag(jobs) OVER w = jobs THEN 0 ELSE 1 END AS fresh
+           FROM held WINDOW w AS (PARTITION BY party_id ORDER BY d)),
+runs AS (SELECT *, sum(fresh) OVER (PARTITION BY party_id ORDER BY d) AS run FROM marked)
+SELECT party_id, min(d) AS date_from, CAST(max(nxt) - INTERVAL 1 DAY AS DATE) AS date_to, any_value(assignments),
+       any_value(legal_entities), any_value(departments), any_value(jobs)
+FROM runs GROUP BY party_id, run"""
+
+
 def late_payroll_monitor_sql(grace_days: int = 30) -> str:
     late = f"entry_ts > CAST(last_day(payment_day_dt) + {grace_days + 1} AS TIMESTAMP)"
     return f"""
@@ -134,6 +173,8 @@ def insights_sql() -> dict[str, str]:
     return {
         "payroll_monthly_totals": PAYROLL_MONTHLY_TOTALS,
         "payroll_by_department": PAYROLL_BY_DEPARTMENT,
+        "payroll_bridge": PAYROLL_BRIDGE,
+        "employment_record": EMPLOYMENT_RECORD,
         "stream_payroll_monthly_totals": PAYROLL_MONTHLY_TOTALS,
         "stream_late_payroll_monitor": late_payroll_monitor_sql(),
         "unclassified_payment_elements": UNCLASSIFIED_PAYMENT_ELEMENTS,

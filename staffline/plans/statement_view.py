@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffline.session import new_run_dir
 from staffline.plans.windows import BASES, WINDOW_NUMBERS, suffix
 
 _FIXED = {
@@ -77,3 +82,40 @@ def save_statement(report: DataFrame, table: str) -> DataFrame:
     _described(report).write.saveAsTable(table)
     spark.sql(f"COMMENT ON TABLE {table} IS '{TABLE_COMMENT}'")
     return spark.table(table)
+
+
+def edition_name(name: str, as_of: dt.date) -> str:
+    """The view that shows the statement of one run date, published under ``name``."""
+    return f"{name}_{as_of:%Y%m%d}"
+
+
+def publish_edition(report: DataFrame, name: str, as_of: dt.date) -> DataFrame:
+    """Publishes the statement of run date ``as_of`` under ``name``, in place of what that shows.
+
+    The rows are written to a table of their own before any name points to them, so
+    readers see the old or the new statement whole. The edition stays readable under
+    :func:`edition_name`; publishing a date again replaces that edition only. Tables of
+    replaced editions are kept, since someone may still read them.
+    """
+    spark = report.sparkSession
+    table = f"{edition_name(name, as_of)}_{uuid.uuid4().hex[:12]}"
+    report.write.option("path", new_run_dir(spark, "statement_editions")).saveAsTable(table)
+    comments = column_comments()
+    quoted = {c: comments.get(c, "").replace("'", "\\'") for c in report.columns}
+    columns = ", ".join(f"`{c}` COMMENT '{comment}'" for c, comment in quoted.items())
+    for view in (edition_name(name, as_of), name):
+        spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT '{TABLE_COMMENT}' AS SELECT * FROM {table}")
+    return spark.table(name)
+
+
+def edition_changes(spark: SparkSession, name: str, before: dt.date, after: dt.date) -> DataFrame:
+    """Who was added or removed between two editions, or has another income of the last twelve months."""
+    def incomes(as_of: dt.date, column: str) -> DataFrame:
+        # The income repeats on every row of a login.
+        return spark.table(edition_name(name, as_of)).groupBy("login").agg(
+            F.max("income_eff_sum_1").alias(column), F.lit(True).alias(f"has_{column}"))
+
+    both = incomes(before, "income_before").join(incomes(after, "income_after"), "login", "full_outer")
+    change = (F.when(F.col("has_income_before").isNull(), "added").when(F.col("has_income_after").isNull(), "removed")
+              .when(F.col("income_before").eqNullSafe(F.col("income_after")), "same").otherwise("changed"))
+    return both.select("login", change.alias("change"), "income_before", "income_after")

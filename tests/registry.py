@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from staffline import config, jobs
-from staffline.plans.compensation_sql import compensation_sql
+from staffline.plans.compensation_sql import compensation_sql, statement_changes_sql
 from staffline.plans.headcount_sql import headcount_sql, refresh_sql
 from staffline.plans.insights_sql import insights_sql
 
@@ -16,6 +16,7 @@ def reference_sql() -> dict[str, str]:
     out.update(insights_sql())
     out["stream_headcount_movement"] = out["headcount_movement"]
     out["publish_statement"] = out["compensation_statement"]
+    out["republish_statement"] = statement_changes_sql(config.STATEMENT_AS_OF, config.EARLIER_STATEMENT)
     return out
 
 
