@@ -185,9 +185,11 @@ def _send(keys: np.ndarray, docs: np.ndarray, shard: int, buckets: int) -> pa.Ta
 
 
 def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> DataFrame:
-    """Rows with a partner: documents a and partner share a region. Others: document a has n_shingles.
+    """Rows with a partner: two places that share a region. Others: the document at a place, with n_shingles.
 
-    Only documents that share a region bring their shingles and the digest of these (content).
+    A place is the shard's number and the row in it, which messages need half as many bytes
+    for as for an id. Only documents that share a region bring their shingles and the digest
+    of these (content).
     """
     count = S.shard_count(docs, shard_bytes)
     dealt = S.deal(docs, count)
@@ -197,15 +199,14 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         common = [_unpack(x) | (b << 24) for b, x in zip(answers["bucket"].to_pylist(), answers["cells"].to_pylist(), strict=True)]
         usual = np.isin(_cells(found, count), np.concatenate(common)) if common else np.zeros(len(found), bool)
         keys, text = region_keys(found, first, percent, usual)
-        ids = S.ids_of(table)
-        has_id = ids[text] != NO_ID
+        has_id = S.ids_of(table)[text] != NO_ID
         keys, text = keys[has_id], text[has_id]
         order = np.lexsort((text, keys))
-        keys, doc = keys[order], ids[text[order]]
+        keys, doc = keys[order], text[order].astype(np.uint32)
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
         head = doc[new][np.cumsum(new) - 1] if len(keys) else doc
-        pairs = np.unique(np.stack([doc, head])[:, doc != head], axis=1)
         shard = S.shard_of(table)
+        pairs = np.unique(np.stack([doc, head])[:, doc != head], axis=1).astype(np.int64) + (shard << 32)
         own = pa.table(
             {
                 "bucket": pa.array([shard] * 2, pa.int32()),
@@ -221,7 +222,8 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         own = table.filter(pa.compute.less(table["shard"], 0))
         table = table.filter(pa.compute.greater_equal(table["shard"], 0))
         keys, n = S.unpack(table, "keys", np.uint32)
-        docs, shard = S.unpack(table, "extra", np.int64)[0], np.repeat(table["shard"].to_numpy(), n)
+        shard = np.repeat(table["shard"].to_numpy(), n).astype(np.int64)
+        docs = S.unpack(table, "extra", np.uint32)[0] + (shard << 32)
         order = np.lexsort((docs, keys))
         keys, docs, shard = keys[order], docs[order], shard[order]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
@@ -242,22 +244,23 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
 
     def tell(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Each pair once, however many keys it shares, and the shingles of documents that have a partner."""
+        place = np.arange(len(table)) + (S.shard_of(table) << 32)
         sizes = S.unpack(answers.filter(pa.compute.equal(answers["kind"], SIZES)), "docs", np.int64)[0]
         answers = answers.filter(pa.compute.equal(answers["kind"], PAIRS))
         docs, partners = S.unpack(answers, "docs", np.int64)[0], S.unpack(answers, "partners", np.int64)[0]
         pairs = np.unique(np.stack([docs, partners])[:, docs != partners], axis=1)
-        met = np.isin(S.ids_of(table), np.append(docs, partners)) & (sizes > 0)
+        met = np.isin(place, np.append(docs, partners)) & (sizes > 0)
         found, first = shingle_sets(table["text"].filter(pa.array(met)), words)
         sets: list[bytes | None] = [None] * len(table)
         for row, i, j in zip(np.flatnonzero(met).tolist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
             sets[row] = found[i:j].tobytes()
-        links = pa.table({"a": pairs[0], "partner": pairs[1]})
-        rows = pa.table({"a": table["doc_id"], "n_shingles": sizes, "content": pa.array([x and hashlib.md5(x).digest() for x in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())})
-        return pa.concat_tables([links, rows], promote_options="default").select(["a", "partner", "n_shingles", "content", "shingles"])
+        links = pa.table({"place": pairs[0], "partner": pairs[1]})
+        rows = pa.table({"place": place, "doc_id": table["doc_id"], "n_shingles": sizes, "content": pa.array([x and hashlib.md5(x).digest() for x in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())})
+        return pa.concat_tables([links, rows], promote_options="default").select(["place", "partner", "doc_id", "n_shingles", "content", "shingles"])
 
     sent = S.with_answers(dealt, _common_cells(dealt, words, count), ask, S.MESSAGE)
     met = S.by_bucket(sent, meet, "shard int, kind int, docs binary, partners binary")
-    return S.with_answers(dealt, met, tell, "a bigint, partner bigint, n_shingles bigint, content binary, shingles binary")
+    return S.with_answers(dealt, met, tell, "place bigint, partner bigint, doc_id bigint, n_shingles bigint, content binary, shingles binary")
 
 
 def link_sets(sets: list[np.ndarray], percent: int, loose: np.ndarray | None = None, group: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -357,11 +360,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block:
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("percent must be between 1 and 100, and words positive")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = _regions(docs, words, percent, shard_bytes).checkpoint()
-    regions = components(found.where("partner is not null").select("a", F.col("partner").alias("b")))
-    regions = S.written(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
-    sets = found.where("shingles is not null").select(F.col("a").alias("doc_id"), "content", "shingles")
-    placed = sets.select("doc_id", "content").join(regions, "doc_id")
+    spark = docs.sparkSession
+    with S.releasing_shuffles(spark):
+        found = _regions(docs, words, percent, shard_bytes).checkpoint()
+    regions = components(found.where("partner is not null").select(F.col("place").alias("a"), F.col("partner").alias("b")))
+    sets = found.where("shingles is not null")
+    with S.releasing_shuffles(spark):
+        placed = S.written(sets.select("place", "doc_id", "content").join(regions.select(F.col("node").alias("place"), F.col("component").alias("region")), "place").drop("place"))
+    sets = sets.select("doc_id", "content", "shingles")
     first = placed.groupBy("region", "content").agg(F.min("doc_id").alias("first"))
     copies = placed.join(first, ["region", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     blocks = first.groupBy("region").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -370,12 +376,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block:
     shared = pivots.select("region", "pivot.*").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = members.select("region", "block", "doc_id", "content").union(shared.select("region", "block", "doc_id", "content")).distinct()
     cells = cells.select(F.xxhash64("region", "block").alias("cell"), "doc_id", "content", F.lit(True).alias("loose"), F.col("doc_id").alias("known"))
-    links = _compare(cells.join(sets, ["doc_id", "content"]), percent).union(copies.where("a != b")).checkpoint()
+    with S.releasing_shuffles(spark):
+        links = _compare(cells.join(sets, ["doc_id", "content"]), percent).union(copies.where("a != b")).checkpoint()
     groups = components(links)
     if not blocks.where("blocks > 1").isEmpty():
         cells = _across_blocks(members.where("blocks > 1"), groups.checkpoint(), block)
         groups = components(links.union(_compare(cells.join(sets, ["doc_id", "content"]), percent)))
-    sizes = found.where("partner is null").select(F.col("a").alias("doc_id"), "n_shingles")
+    sizes = found.where("partner is null").select("doc_id", "n_shingles")
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

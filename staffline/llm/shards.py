@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute  # makes pa.compute available in tasks
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 8 << 20
@@ -47,6 +48,18 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that end inside the block leave no shuffle files behind; for results that are stored as a whole."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_order(table: pa.Table) -> pa.Table:
     """By id (null first), then text: the same order whenever a task runs again."""
     keys = [("doc_id", "ascending"), ("text", "ascending")]

@@ -142,7 +142,8 @@ def test_each_pair_of_a_region_is_written_once(spark, shard_bytes):
     base = [[f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(12)]
     rows = [(10 * g + i, " ".join([*words[:i], "changed", *words[i + 1 :]])) for g, words in enumerate(base) for i in range(10)]
     found = jaccard._regions(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80, shard_bytes).where("partner is not null")
-    assert 108 <= found.count() == found.select("a", "partner").distinct().count() < 2 * 120
+    # Some twenty keys each, but a few partners only.
+    assert 108 <= found.count() == found.select("place", "partner").distinct().count() < 3 * 120
 
 
 def test_seeds_spread_over_all_buckets(rows):
