@@ -1,49 +1,35 @@
 """Headcount movement maintained while snapshot rows arrive as a stream.
 
-Rows of a month can arrive months late. Every micro-batch appends its rows to
-a raw table partitioned by (period, batch id) - a replayed batch overwrites
-exactly its own partition - reloads the stored snapshot of the months it
-touched, and recomputes the movement of those months and of their successors,
-whose movement depends on them. When the stream has been read completely the
+Rows of a month can arrive months late. Every micro-batch adds its rows to the
+raw rows of the months it touched - once only, even when it is replayed -
+reloads the stored snapshot of those months, and recomputes their movement and
+that of their successors, which depends on them. When the stream has been read completely the
 movement table equals the batch movement over every month present.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.plans.headcount import Movement, previous_period
 from staffline.plans.refresh import HeadcountStore, _ddl
-from staffline.sources.sinks import overwrite_partitions
 from staffline.sources.schemas import HEADCOUNT_ROWS, SNAPSHOT_COLUMNS
-
-_DATA = [c for c in SNAPSHOT_COLUMNS if c != "period_name"]
+from staffline.streaming.editions import Editions
 
 
 def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledger_periods: DataFrame,
                               position_statuses: DataFrame, file_glob: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     store = HeadcountStore(spark, f"{root}/store")
-    raw = f"staffline_headcount_raw_{hashlib.sha1(root.encode()).hexdigest()[:10]}"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/raw")
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {raw} ({_ddl(HEADCOUNT_ROWS, {'period_name'})}, "
-              f"`period_name` string, `batch_id` bigint) USING parquet PARTITIONED BY (period_name, batch_id) "
-              f"LOCATION '{root}/raw'")
-    spark.sql(f"ALTER TABLE {raw} RECOVER PARTITIONS")
+    raw = Editions(spark, f"{root}/raw_editions", _ddl(HEADCOUNT_ROWS), "period_name")
     calendar = previous_period(ledger_periods).select("period_name", "prev_period_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(
-            batch.select(*_DATA, "period_name", F.lit(batch_id).cast("long").alias("batch_id")), raw)
-        touched = sorted({r.period_name for r in batch.select("period_name").distinct().collect()})
+        touched = sorted(p for p in raw.add(batch, batch_id) if p is not None)
         if not touched:
             return
-        spark.sql(f"ALTER TABLE {raw} RECOVER PARTITIONS")
-        rows = spark.table(raw).where(F.col("period_name").isin(touched)).select(*SNAPSHOT_COLUMNS)
+        rows = raw.rows(touched).select(*SNAPSHOT_COLUMNS)
         store.load_snapshot(rows, touched)
         successors = {r.period_name for r in calendar.where(F.col("prev_period_name").isin(touched))
                       .select("period_name").collect()}
@@ -64,6 +50,6 @@ def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledge
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     q = (reader.parquet(source).writeStream.foreachBatch(handle)
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{root}/editions_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return store.movement_rows()

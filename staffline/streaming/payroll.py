@@ -1,45 +1,29 @@
 """Payroll totals maintained while payroll entries arrive as a stream.
 
 Entries can be recorded months after their payment day, so no watermark may
-drop them. Instead of an ever-growing state store, each micro-batch writes its
-own partial aggregates, partitioned by (payment month, batch id); replaying a
-batch after a failure overwrites exactly its own partition. The result table
-is then recomputed for the months the batch touched, so it is current after
-every batch and a restart from the checkpoint neither loses nor double-counts
-rows.
+drop them. Instead of an ever-growing state store, each payment month keeps its
+aggregates in :class:`~staffline.streaming.editions.Editions`: a micro-batch adds
+to the months it touches, and replaying it after a failure changes nothing. The
+totals are current after every batch, and a restart from the checkpoint neither
+loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.columns import month_id
-from staffline.sources.sinks import overwrite_partitions
 from staffline.sources.schemas import PAYROLL_ENTRIES
+from staffline.streaming.editions import Editions, replace_partitions
 
 MONEY38 = "decimal(38,2)"
 TOTAL_KEYS = ["pay_month", "element_group_name", "currency_id"]
 
 
-def _table(spark: SparkSession, name: str, ddl: str, location: str, partitions: str) -> None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(location)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({partitions}) "
-              f"LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
-def _months_in(df: DataFrame) -> list[int]:
-    """Distinct payment months of a micro-batch (bounded by the calendar)."""
-    return [r.pay_month for r in df.select("pay_month").distinct().collect()]
-
-
 def _run(stream: DataFrame, root: str, handler) -> None:
     q = (stream.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{root}/editions_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -55,66 +39,44 @@ def payroll_stream(spark: SparkSession, source: str, file_glob: str | None = Non
 
 def stream_payroll_monthly_totals(spark: SparkSession, source: str, root: str, file_glob: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
-    """Monthly totals per element group and currency, kept current per micro-batch."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:10]
-    partials, totals = f"staffline_payroll_partials_{tag}", f"staffline_payroll_totals_{tag}"
-    _table(spark, partials, "element_group_name string, currency_id string, assignment_id bigint, "
-           "entries bigint, amount decimal(38,2), pay_month bigint, batch_id bigint",
-           f"{root}/partials", "pay_month, batch_id")
-    _table(spark, totals, "element_group_name string, currency_id string, entries bigint, assignments bigint, "
-           "amount decimal(38,2), pay_month bigint", f"{root}/totals", "pay_month")
+    """Monthly totals per element group and currency, kept current per micro-batch under ``root``/totals."""
+    keys = "element_group_name string, currency_id string, assignment_id bigint, pay_month bigint"
+    paid = Editions(spark, f"{root}/assignment_editions", f"{keys}, entries bigint, amount {MONEY38}", "pay_month")
+    totals = f"{root}/totals"
+
+    def per_assignment(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TOTAL_KEYS, "assignment_id").agg(
+            F.sum("entries").alias("entries"), F.sum("amount").cast(MONEY38).alias("amount"))
+
+    def month_totals(months: list | None = None) -> DataFrame:
+        return paid.rows(months).groupBy(*TOTAL_KEYS).agg(
+            F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("assignments"),
+            F.sum("amount").cast(MONEY38).alias("amount"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(*TOTAL_KEYS, "assignment_id").agg(
-            F.count(F.lit(1)).alias("entries"), F.sum("amount").cast(MONEY38).alias("amount"))
-        overwrite_partitions(
-            part.select("element_group_name", "currency_id", "assignment_id", "entries", "amount", "pay_month",
-                        F.lit(batch_id).cast("long").alias("batch_id")), partials)
-        months = _months_in(part)
-        if not months:
-            return
-        spark.sql(f"ALTER TABLE {partials} RECOVER PARTITIONS")
-        per_assignment = spark.table(partials).where(F.col("pay_month").isin(months)) \
-            .groupBy(*TOTAL_KEYS, "assignment_id").agg(F.sum("entries").alias("entries"),
-                                                         F.sum("amount").alias("amount"))
-        month_totals = per_assignment.groupBy(*TOTAL_KEYS).agg(
-            F.sum("entries").cast("long").alias("entries"), F.count(F.lit(1)).alias("assignments"),
-            F.sum("amount").cast(MONEY38).alias("amount"),
-        ).select("element_group_name", "currency_id", "entries", "assignments", "amount", "pay_month")
-        overwrite_partitions(month_totals, totals)
+        months = paid.add(per_assignment(batch.withColumn("entries", F.lit(1))), batch_id, per_assignment)
+        if months:
+            replace_partitions(month_totals(months), totals, "pay_month")
 
+    month_totals([]).write.mode("ignore").partitionBy("pay_month").parquet(totals)
     _run(payroll_stream(spark, source, file_glob, files_per_batch), root, handle)
-    spark.sql(f"ALTER TABLE {totals} RECOVER PARTITIONS")
-    return spark.table(totals).select("pay_month", "element_group_name", "currency_id", "entries", "assignments",
-                                      "amount")
+    return spark.read.schema(month_totals([]).schema).parquet(totals).select(*TOTAL_KEYS, "entries", "assignments", "amount")
 
 
 def stream_late_payroll_monitor(spark: SparkSession, source: str, root: str, grace_days: int = 30,
                                 file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per payment month: entries, and entries and money recorded after the grace period."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:10]
-    partials = f"staffline_late_partials_{tag}"
-    _table(spark, partials, "entries bigint, late_entries bigint, late_amount decimal(38,2), pay_month bigint, "
-           "batch_id bigint", f"{root}/partials", "pay_month, batch_id")
-    deadline = F.date_add(F.last_day("payment_day_dt"), grace_days + 1).cast("timestamp_ntz")
+    counts = f"pay_month bigint, entries bigint, late_entries bigint, late_amount {MONEY38}"
+    months = Editions(spark, f"{root}/month_editions", counts, "pay_month")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        late = F.col("entry_ts") > deadline
-        part = batch.groupBy("pay_month").agg(
-            F.count(F.lit(1)).alias("entries"),
-            F.count(F.when(late, 1)).alias("late_entries"),
-            F.sum(F.when(late, F.col("amount"))).cast(MONEY38).alias("late_amount"),
-        ).select("entries", "late_entries", "late_amount", "pay_month",
-                 F.lit(batch_id).cast("long").alias("batch_id"))
-        overwrite_partitions(part, partials)
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pay_month").agg(
+            F.sum("entries").alias("entries"), F.sum("late_entries").alias("late_entries"),
+            F.sum("late_amount").cast(MONEY38).alias("late_amount"))
 
-    _run(payroll_stream(spark, source, file_glob, files_per_batch), root, handle)
-    spark.sql(f"ALTER TABLE {partials} RECOVER PARTITIONS")
-    return spark.table(partials).groupBy("pay_month").agg(
-        F.sum("entries").cast("long").alias("entries"),
-        F.sum("late_entries").cast("long").alias("late_entries"),
-        F.coalesce(F.sum("late_amount"), F.lit(0)).cast(MONEY38).alias("late_amount"),
-    )
+    _run(payroll_stream(spark, source, file_glob, files_per_batch), root,
+         lambda batch, batch_id: months.add(payroll_late_monitor_batch(batch, grace_days), batch_id, add_up))
+    return months.rows()
 
 
 def payroll_late_monitor_batch(payroll_entries: DataFrame, grace_days: int = 30) -> DataFrame:
@@ -126,4 +88,3 @@ def payroll_late_monitor_batch(payroll_entries: DataFrame, grace_days: int = 30)
         F.count(F.when(late, 1)).alias("late_entries"),
         F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0)).cast(MONEY38).alias("late_amount"),
     )
-
