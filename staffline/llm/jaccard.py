@@ -95,7 +95,7 @@ def size_classes(largest: int, percent: int) -> list[tuple[int, int, int]]:
 
 def _cells(found: np.ndarray, buckets: int) -> np.ndarray:
     """Where shingles are counted: their bucket, then 24 bits. A few share a cell, which may make them common together."""
-    bucket = np.searchsorted(S.bucket_bounds(buckets), found, "right") - 1
+    bucket = S.bucket_of(found, buckets)
     return (bucket << 24) | (found & np.uint64(0xFFFFFF)).astype(np.int64)
 
 
@@ -169,14 +169,13 @@ def _send(keys: np.ndarray, docs: np.ndarray, shard: int, buckets: int) -> pa.Ta
 
     Their last 32 bits do: the few documents that meet by chance are told apart later.
     """
-    bucket = np.searchsorted(S.bucket_bounds(buckets), keys, "right") - 1
+    bucket = S.bucket_of(keys, buckets)
     order = np.lexsort((docs, bucket))
     keys, docs, bucket = keys[order].astype(np.uint32), docs[order], bucket[order]
-    begin = np.flatnonzero(np.append(True, np.diff(bucket) > 0)[: len(keys)])
-    rows = list(zip(begin.tolist(), [*begin[1:].tolist(), len(keys)], strict=True)) if len(keys) else []
+    found, rows = S.cut(bucket)
     return pa.table(
         {
-            "bucket": pa.array(bucket[begin], pa.int32()),
+            "bucket": pa.array(found, pa.int32()),
             "shard": pa.array([shard] * len(rows), pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in rows], pa.binary()),
             "extra": pa.array([docs[a:b].tobytes() for a, b in rows], pa.binary()),

@@ -77,21 +77,30 @@ def shard_of(table: pa.Table) -> int:
 
 def messages(keys: np.ndarray, extra: np.ndarray | None, shard: int, buckets: int) -> pa.Table:
     """Sorted keys, cut into buckets by their leading bits, with as many fixed-size extras."""
-    cuts = np.searchsorted(keys, bucket_bounds(buckets))
-    cuts = np.append(cuts, len(keys))
-    rows = [b for b in range(buckets) if cuts[b + 1] > cuts[b]]
+    found, cuts = cut(bucket_of(keys, buckets))
     return pa.table(
         {
-            "bucket": pa.array(rows, pa.int32()),
-            "shard": pa.array([shard] * len(rows), pa.int32()),
-            "keys": pa.array([keys[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
-            "extra": pa.array([None if extra is None else extra[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
+            "bucket": pa.array(found, pa.int32()),
+            "shard": pa.array([shard] * len(found), pa.int32()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+            "extra": pa.array([None if extra is None else extra[a:b].tobytes() for a, b in cuts], pa.binary()),
         }
     )
 
 
-def bucket_bounds(buckets: int) -> np.ndarray:
-    return np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key, by its leading 32 bits; larger keys have no smaller bucket."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def cut(bucket: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Of sorted bucket numbers those that occur, and from where to where.
+
+    Buckets without keys cost nothing, so that a shard's work and messages are bounded
+    by its keys, however many buckets a large corpus has.
+    """
+    begin = np.flatnonzero(np.append(True, np.diff(bucket) > 0)[: len(bucket)])
+    return bucket[begin], list(zip(begin.tolist(), np.append(begin[1:], len(bucket)).tolist(), strict=True)) if len(begin) else []
 
 
 def unpack(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:

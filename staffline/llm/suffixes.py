@@ -181,13 +181,12 @@ def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 def _send(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, sizes: np.ndarray, data: np.ndarray, shard: int, buckets: int) -> dict[str, list]:
     order = np.argsort(keys, kind="stable")
     keys, docs, places, sizes = keys[order], docs[order], places[order], sizes[order]
-    cuts = np.append(np.searchsorted(keys, S.bucket_bounds(buckets)), len(keys))
     out: dict[str, list] = {name: [] for name in ("bucket", "shard", "seeds", "docs", "places", "sizes", "snippets")}
-    for b in range(buckets):
-        if (mine := slice(cuts[b], cuts[b + 1])).stop > mine.start:
-            row = (b, shard, keys[mine].tobytes(), docs[mine].tobytes(), places[mine].astype(np.int32).tobytes(), sizes[mine].astype(np.uint8).tobytes(), _take(data, places[mine], sizes[mine]).tobytes())
-            for name, value in zip(out, row, strict=True):
-                out[name].append(value)
+    for b, cut in zip(*S.cut(S.bucket_of(keys, buckets)), strict=True):
+        mine = slice(*cut)
+        row = (b, shard, keys[mine].tobytes(), docs[mine].tobytes(), places[mine].astype(np.int32).tobytes(), sizes[mine].astype(np.uint8).tobytes(), _take(data, places[mine], sizes[mine]).tobytes())
+        for name, value in zip(out, row, strict=True):
+            out[name].append(value)
     return out
 
 

@@ -153,6 +153,18 @@ def test_seeds_spread_over_all_buckets(rows):
         assert sizes.max() < 2 * sizes.mean()
 
 
+def test_messages_are_bounded_by_keys():
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))
+    keys[-1] = np.uint64((1 << 64) - 1)
+    for buckets in (1, 7, 100_000_000):
+        sent = shards.messages(keys, keys, 4, buckets)
+        numbers = np.array(sent["bucket"])
+        assert len(sent) <= min(buckets, len(keys)) and numbers.max() == buckets - 1 and (np.diff(numbers) > 0).all()
+        assert (shards.unpack(sent, "keys", np.uint64)[0] == keys).all() and (shards.unpack(sent, "extra", np.uint64)[0] == keys).all()
+        assert (np.repeat(numbers, shards.unpack(sent, "keys", np.uint64)[1]) == [(int(k) >> 32) * buckets >> 32 for k in keys]).all()
+    assert len(shards.messages(keys[:0], None, 4, 9)) == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
