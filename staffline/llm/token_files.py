@@ -19,11 +19,11 @@ The last four are little-endian unsigned numbers of 32 bits.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm import shards as S
 from staffline.llm.bpe import tokenizer
-from staffline.llm.tokens import Words, pieces, ranges, text_buffer
+from staffline.llm.tokens import WHITE, Words, pieces, ranges, text_buffer
 from staffline.session import new_run_dir
 
 END = 1
@@ -59,11 +59,10 @@ KEPT_WORDS, TOGETHER = 300_000, 200
 MARK = np.zeros(256, bool)
 MARK[list(b".,;:!?")] = True
 
-NO_LETTER = re.compile(rb"[\x00-@\[-`{-\x7f]")
-
 LOWER = np.array([ord(chr(b).lower()) if b < 0x80 else b for b in range(256)], np.uint8)
 
 ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
+NO_LETTER = ~ASCII_LETTER & (np.arange(256) < 0x80)
 
 SHARD = "part int, before bigint, ids bigint, base int, doc_ids array<bigint>, symbols array<bigint>, left binary, right binary, lengths binary, sequence binary"
 
@@ -120,6 +119,12 @@ def _frequent(ordered: np.ndarray, often: int) -> np.ndarray:
     return found[np.append(True, found[1:] != found[:-1])[: len(found)]]
 
 
+def _digest(pairs: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Numbers of 18 bits, written to ``out``."""
+    np.multiply(pairs, np.uint32(0x9E3779B1), out=out)
+    return np.right_shift(out, np.uint32(14), out=out)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = LEAST) -> tuple[Grammar, np.ndarray]:
     """The grammar of a sequence, and how many symbols each document has. ends: where documents end."""
     sequence = ids.astype(np.uint32)
@@ -128,10 +133,17 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = LEAST) -
     none = np.zeros(0, np.uint32)
     left, right, lengths = [none], [none], np.zeros(0, np.int64)
     used, often = 0, max(least, len(ids) // 64)
+    # Large arrays are used again in each pass; new memory costs more than the work on it.
+    pairs_room, order_room, digest_room = np.empty((3, max(0, len(ids) - 1)), np.uint32)
+    likely_room = np.empty(len(pairs_room), bool)
     while base + used < NO_SYMBOL:
-        pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
+        count = max(0, len(sequence) - 1)
+        pairs, ordered, digests = pairs_room[:count], order_room[:count], digest_room[:count]
+        np.left_shift(sequence[:-1], np.uint32(16), out=pairs)
+        np.bitwise_or(pairs, sequence[1:], out=pairs)
         pairs[last[:-1]] = NO_PAIR
-        ordered = np.sort(pairs)
+        ordered[:] = pairs
+        ordered.sort()
         ordered = ordered[: np.searchsorted(ordered, NO_PAIR)]
         while not len(chosen := _frequent(ordered, often)) and often > least:
             often = max(least, often // STEP)
@@ -142,10 +154,9 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = LEAST) -
             chosen = np.sort(chosen[rank[: NO_SYMBOL - base - used]])
             rank = np.argsort(np.searchsorted(ordered, chosen) - np.searchsorted(ordered, chosen, "right"), kind="stable")
         # A small table passes over most other pairs.
-        digest = lambda x: (x * np.uint32(0x9E3779B1)) >> np.uint32(14)
         likely = np.zeros(1 << 18, bool)
-        likely[digest(chosen)] = True
-        at = np.flatnonzero(likely[digest(pairs)])
+        likely[_digest(chosen, np.empty_like(chosen))] = True
+        at = np.flatnonzero(likely.take(_digest(pairs, digests), out=likely_room[:count], mode="clip"))
         kind = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         found = chosen[kind] == pairs[at]
         at, kind = at[found], kind[found]
@@ -201,17 +212,17 @@ class WordCoder:
         self.known: dict[bytes, int] = {}
         self.ids, self.size = np.array([self.end], np.uint32), np.ones(1, np.int64)
 
-    def _encode(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def _encode(self, words: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids and sizes of words. Many are encoded as one text, unless some of them are split further."""
         ids, sizes = [], []
         lists = [words[k : k + TOGETHER] for k in range(0, len(words), TOGETHER)]
-        for some, found in zip(lists, self.tokenizer.encode_batch_fast([" ".join(x) for x in lists], add_special_tokens=False), strict=True):
+        for some, found in zip(lists, self.tokenizer.encode_batch_fast([b" ".join(x).decode() for x in lists], add_special_tokens=False), strict=True):
             flat = np.array(found.ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[flat]) + 1
             if len(ends) == len(some) and ends[-1] == len(flat):
                 sizes.append(np.diff(ends, prepend=0))
             else:
-                each = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                each = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)]
                 flat, ends = np.array([i for x in each for i in x], np.uint32), None
                 sizes.append(np.array([len(x) for x in each], np.int64))
             ids.append(flat)
@@ -221,14 +232,19 @@ class WordCoder:
         """A number for each word, which names its place in ``ids``. The number 0 is the end of a text."""
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        code = np.array([self.known.get(w, -1) for w in words], np.int64)
-        new = [words[i] for i in np.flatnonzero(code < 0).tolist()]
-        # Words with other characters than letters are likely to be split further; they come last, together.
-        new.sort(key=lambda w: NO_LETTER.search(w) is not None)
-        self.known.update(zip(new, range(len(self.size), len(self.size) + len(new)), strict=True))
-        ids, sizes = self._encode([w.decode() for w in new])
-        self.ids, self.size = np.concatenate([self.ids, *ids]), np.concatenate([self.size, *sizes])
-        code[code < 0] = [self.known[words[i]] for i in np.flatnonzero(code < 0).tolist()]
+        code = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(code < 0)
+        if len(at):
+            # Words with other characters than letters are likely to be split further; they come last, together.
+            new = [words[i] for i in at.tolist()]
+            size = np.fromiter(map(len, new), np.int64, len(new))
+            marked = np.maximum.reduceat(NO_LETTER[np.frombuffer(b"".join(new), np.uint8)], np.cumsum(size) - size)
+            at = at[np.argsort(marked, kind="stable")]
+            new = [words[i] for i in at.tolist()]
+            code[at] = np.arange(len(self.size), len(self.size) + len(new))
+            self.known.update(zip(new, code[at].tolist(), strict=True))
+            ids, sizes = self._encode(new)
+            self.ids, self.size = np.concatenate([self.ids, *ids]), np.concatenate([self.size, *sizes])
         return code
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,7 +254,8 @@ class WordCoder:
         for a, b in pieces(offsets, 2 << 20):
             start, end, first = split_marks(Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
             size = end - start
-            letters = data[offsets[a] : offsets[b]][ranges(start, size)]
+            letters = data[offsets[a] : offsets[b]]
+            letters = letters[~WHITE[letters]]
             # Special tokens are spelt in lower case; others' capitals must not make one.
             if self.lowers and b"<|" not in letters.tobytes():
                 letters = LOWER[letters]
