@@ -257,7 +257,10 @@ def _regions(docs: DataFrame, words: int, percent: int, shard_bytes: int) -> Dat
         rows = pa.table({"place": place, "doc_id": table["doc_id"], "n_shingles": sizes, "content": pa.array([x and hashlib.md5(x).digest() for x in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())})
         return pa.concat_tables([links, rows], promote_options="default").select(["place", "partner", "doc_id", "n_shingles", "content", "shingles"])
 
-    sent = S.with_answers(dealt, _common_cells(dealt, words, count), ask, S.MESSAGE)
+    # Stored first, so that the cells of all shingles are off the disks before the keys are sent.
+    with S.releasing_shuffles(docs.sparkSession):
+        common = S.written(_common_cells(dealt, words, count))
+    sent = S.with_answers(dealt, common, ask, S.MESSAGE)
     met = S.by_bucket(sent, meet, "shard int, kind int, docs binary, partners binary")
     return S.with_answers(dealt, met, tell, "place bigint, partner bigint, doc_id bigint, n_shingles bigint, content binary, shingles binary")
 

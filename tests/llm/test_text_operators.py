@@ -314,3 +314,11 @@ def test_preferences_share_their_prompt(spark):
     assert len(got) == 1 and got[0].prompt == "<|user|>\nHi<|end|>\n" and got[0].prompt_turns == 1
     assert [got[0].chosen[s.begin : s.end] for s in got[0].chosen_learn] == ["Hello<|end|>\n"]
     assert got[0].rejected.endswith("<|user|>\n?<|end|>\n") and len(got[0].rejected_learn) == 1
+
+
+def test_common_shingles_are_stored_before_keys_are_sent(spark, monkeypatch):
+    stored, written = [], jaccard.S.written
+    monkeypatch.setattr(jaccard.S, "written", lambda rows: stored.append(rows.columns) or written(rows))
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "x y z")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert "cells" in stored[0]
