@@ -58,15 +58,17 @@ def risk_training_frame(stored: DataFrame, salary_months: DataFrame, salary_revi
     # Salary three months earlier, keyed by the later month.
     sal_prev = salary.select("login", month_id(F.add_months(month_id_start(F.col("mth_id")), 3)).alias("mth_id"),
                              F.col("_sal").alias("_sal_3m"))
+    # Reviews and assignments grow with the staff, but their files pack so well that Spark takes them
+    # for small and would broadcast them through the driver; hence the merge joins.
     reviews = salary_reviews.where(F.col("status").isin(config.REVIEW_APPROVED, config.REVIEW_ANNOUNCED)) \
-        .select(F.col("subject_login").alias("login"), "review_start_date")
+        .select(F.col("subject_login").alias("login"), "review_start_date").hint("merge")
     rv = pm.select("party_id", "m", "login", "mth_end_dt").join(reviews, "login").where(
         F.col("review_start_date") <= F.col("mth_end_dt")).groupBy("party_id", "m").agg(
         F.count(F.when(F.col("review_start_date") > F.add_months(F.col("mth_end_dt"), -12), 1))
         .cast("double").alias("reviews_12m"),
         F.min(F.months_between(F.col("mth_end_dt"), F.col("review_start_date"))).alias("months_since_review"))
     asg = assignment_versions.where(F.col("assignment_status_type_id") != config.TERMINATED_STATUS) \
-        .select("party_id", "assignment_id", "effective_start_date", "effective_end_date")
+        .select("party_id", "assignment_id", "effective_start_date", "effective_end_date").hint("merge")
     na = pm.select("party_id", "m", "mth_end_dt").join(asg, "party_id").where(
         (F.col("effective_start_date") <= F.col("mth_end_dt")) & (F.col("mth_end_dt") <= F.col("effective_end_date"))
     ).groupBy("party_id", "m").agg(F.countDistinct("assignment_id").cast("double").alias("assignments"))

@@ -6,6 +6,7 @@ import os
 
 from staffline import config, jobs
 from staffline.plans import headcount as hc
+from staffline.plans import models
 from staffline.plans.compensation import Statement
 from staffline.sources.tables import hr_tables
 
@@ -59,3 +60,10 @@ def test_total_income_reads_only_months_in_a_window(spark, data_root):
     text = plan_text(jobs.total_income(spark, os.path.join(data_root, "sf0.001")))
     scan = [line for line in text.splitlines() if "FileScan" in line and "salary_months" in line][0]
     assert "GreaterThanOrEqual(mth_id" in scan and "LessThanOrEqual(mth_id" in scan
+
+
+def test_reviews_and_assignments_are_not_broadcast(spark, data_root):
+    t = hr_tables(spark, os.path.join(data_root, "sf0.001"))
+    frame = models.risk_training_frame(t.headcount_rows, t.salary_months, t.salary_reviews, t.assignment_versions)
+    joins = [line for line in plan_text(frame).splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "review_start_date" in line or "effective_start_date" in line]
