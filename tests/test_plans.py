@@ -62,6 +62,19 @@ def test_total_income_reads_only_months_in_a_window(spark, data_root):
     assert "GreaterThanOrEqual(mth_id" in scan and "LessThanOrEqual(mth_id" in scan
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark, data_root):
+    single, repeated = hc.by_repeated_key(hr_tables(spark, os.path.join(data_root, "sf0.001")).headcount_rows)
+    assert "Exchange hashpartitioning" not in plan_text(single)
+    assert single.groupBy("period_name", "assignment_id", "concat_key").count().where("count > 1").isEmpty()
+    source = hr_tables(spark, os.path.join(data_root, "sf0.001")).headcount_rows
+    assert single.count() + repeated.count() == source.count()
+
+
+def test_whole_snapshot_rows_stay_out_of_the_months_join(spark, data_root):
+    m = jobs._movement(spark, os.path.join(data_root, "sf0.001"))
+    assert set(m._diff.schema["cur"].dataType.names) == set(hc.KIND_COLUMNS)
+
+
 def test_reviews_and_assignments_are_not_broadcast(spark, data_root):
     t = hr_tables(spark, os.path.join(data_root, "sf0.001"))
     frame = models.risk_training_frame(t.headcount_rows, t.salary_months, t.salary_reviews, t.assignment_versions)
