@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.sources.sinks import unsorted_partition_writes
+
 
 def among(column: Column, values: list) -> Column:
     """Whether the column has one of the values, NULL included."""
@@ -21,8 +23,15 @@ def among(column: Column, values: list) -> Column:
     return F.coalesce(known, F.lit(False)) | column.isNull() if None in values else known
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replaces the partitions that ``rows`` has rows for; others stay untouched."""
+def replace_partitions(rows: DataFrame, path: str, *columns: str, scanned: bool = False) -> None:
+    """Replaces the partitions that ``rows`` has rows for; others stay untouched.
+
+    Rows that are ``scanned``, not shuffled before, are written from the scan's tasks.
+    """
+    if scanned:
+        with unsorted_partition_writes(rows.sparkSession):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+        return
     rows.hint("rebalance", columns[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*columns).parquet(path)
 
@@ -55,14 +64,15 @@ class Editions:
         return self._select(stored, self._latest(stored))
 
     def add(self, batch: DataFrame, batch_id: int,
-            combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list:
+            combine: Callable[[DataFrame], DataFrame] | None = None) -> list:
         """Adds a micro-batch and returns the keys it has; ``combine`` condenses old and new rows together."""
         keys = [r[0] for r in batch.select(self.key).distinct().collect()]
         if keys:
             before = self._stored().where(among(F.col(self.key), keys) & (F.col("batch_id") < batch_id))
             latest = self._latest(before)
-            merged = combine(self._select(before, latest).unionByName(batch.select(self.columns)))
+            merged = self._select(before, latest).unionByName(batch.select(self.columns))
+            merged = combine(merged) if combine else merged
             edition = F.when(among(F.col(self.key), latest[0]), 1).otherwise(0)
             replace_partitions(merged.withColumns({"batch_id": F.lit(batch_id).cast("long"), "edition": edition}),
-                               self.path, self.key, "edition")
+                               self.path, self.key, "edition", scanned=combine is None)
         return keys
