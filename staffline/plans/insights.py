@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staffline import config
 from staffline.functions.columns import lit_date, month_id, normalize_spaces, report_date
 from staffline.operators.temporal import interval_join
+from staffline.session import dealt
 
 MONEY38 = "decimal(38,2)"
 
@@ -230,7 +231,8 @@ def payroll_by_department(payroll_entries: DataFrame, assignment_versions: DataF
     NULL when none). Entries are first summed per assignment, day, group and
     currency, so the pooled assignment collapses before the join.
     """
-    daily = payroll_entries.groupBy("assignment_id", "payment_day_dt", "element_group_name", "currency_id").agg(
+    daily = dealt(payroll_entries, "assignment_id", "payment_day_dt").groupBy(
+        "assignment_id", "payment_day_dt", "element_group_name", "currency_id").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("amount"))
     versions = assignment_versions.select(
         F.col("assignment_id").alias("_asg"), "effective_start_date", "effective_end_date", "department_name",
@@ -254,7 +256,8 @@ def payroll_bridge(payroll_entries: DataFrame) -> DataFrame:
     are compared by one aggregate instead of a join.
     """
     first = F.trunc("payment_day_dt", "MM")
-    paid = payroll_entries.groupBy("currency_id", "assignment_id", first.alias("month")).agg(
+    entries = payroll_entries.select("currency_id", "assignment_id", first.alias("month"), "amount")
+    paid = dealt(entries, "assignment_id", "month").groupBy("currency_id", "assignment_id", "month").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY38).alias("pay"))
     none = F.lit(None).cast(MONEY38)
     now = paid.select("currency_id", "assignment_id", "month", F.col("pay").alias("now"), none.alias("before"))

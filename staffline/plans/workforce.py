@@ -9,6 +9,7 @@ from staffline import config
 from staffline.functions.columns import is_live, period_month_index
 from staffline.operators.temporal import interval_join
 from staffline.plans.headcount import SUM_HEAD, period_targets, previous_period
+from staffline.session import dealt
 
 #: Snapshot columns that each report reads; the first three tell which rows are stored.
 GAP_COLUMNS = ("period_name", "assignment_id", "concat_key", "data_type", "actual_headcount")
@@ -101,7 +102,8 @@ def headcount_rollup(stored: DataFrame) -> DataFrame:
     Rows are summed per person and path first, so only distinct paths are unfolded.
     """
     path = F.col("department_concat_hier")
-    people = _live(stored).groupBy("period_name", path, "party_id").agg(F.sum("actual_headcount").alias("hc"))
+    people = dealt(_live(stored), "period_name", "party_id").groupBy("period_name", path, "party_id").agg(
+        F.sum("actual_headcount").alias("hc"))
     names = F.split(path, UNIT_SEPARATOR)
     units = F.transform(names, lambda name, i: F.struct(
         (i + 1).alias("level"), F.array_join(F.slice(names, F.lit(1), i + 1), UNIT_SEPARATOR).alias("unit_path"),

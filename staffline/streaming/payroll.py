@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.columns import month_id
+from staffline.session import dealt
 from staffline.sources.schemas import PAYROLL_ENTRIES
 from staffline.streaming.editions import Editions, replace_partitions
 
@@ -45,7 +46,7 @@ def stream_payroll_monthly_totals(spark: SparkSession, source: str, root: str, f
     totals = f"{root}/totals"
 
     def per_assignment(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*TOTAL_KEYS, "assignment_id").agg(
+        return dealt(rows, "pay_month", "assignment_id").groupBy(*TOTAL_KEYS, "assignment_id").agg(
             F.sum("entries").alias("entries"), F.sum("amount").cast(MONEY38).alias("amount"))
 
     def month_totals(months: list | None = None) -> DataFrame:

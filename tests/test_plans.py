@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from staffline import config, jobs
 from staffline.plans import headcount as hc
 from staffline.plans import models
@@ -75,6 +77,11 @@ def test_whole_snapshot_rows_stay_out_of_the_months_join(spark, data_root):
     assert set(m._diff.schema["cur"].dataType.names) == set(hc.KIND_COLUMNS)
 
 
+@pytest.mark.parametrize("report", [jobs.payroll_bridge, jobs.payroll_by_department, jobs.headcount_rollup])
+def test_many_sums_are_dealt_to_all_tasks(spark, data_root, report):
+    assert "REPARTITION_BY_NUM" in plan_text(report(spark, os.path.join(data_root, "sf0.001")))
+
+
 def test_reviews_and_assignments_are_not_broadcast(spark, data_root):
     t = hr_tables(spark, os.path.join(data_root, "sf0.001"))
     frame = models.risk_training_frame(t.headcount_rows, t.salary_months, t.salary_reviews, t.assignment_versions)
