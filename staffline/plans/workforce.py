@@ -99,11 +99,26 @@ def department_transfers(stored: DataFrame, ledger_periods: DataFrame, loaded: D
 def headcount_rollup(stored: DataFrame) -> DataFrame:
     """Headcount and people of each unit with all units below it; level 0 is the whole organisation.
 
-    Rows are summed per person and path first, so only distinct paths are unfolded.
+    Rows are summed per person and path first. With a person's paths in order, those
+    that begin with the same units are neighbours, so each path tells how many of its
+    units the one before has counted the person in already. People are then summed per
+    path, and only distinct paths are unfolded.
     """
     path = F.col("department_concat_hier")
-    people = dealt(_live(stored), "period_name", "party_id").groupBy("period_name", path, "party_id").agg(
-        F.sum("actual_headcount").alias("hc"))
+    live = _live(stored)
+    people = dealt(live.where(F.col("party_id").isNotNull()), "period_name", "party_id") \
+        .groupBy("period_name", path, "party_id").agg(F.sum("actual_headcount").alias("hc"))
+    # Rows without a person count nobody, so they needn't meet in one task.
+    nobody = live.where(F.col("party_id").isNull()).select(
+        "period_name", path, "party_id", F.col("actual_headcount").alias("hc"), F.lit(0).alias("counted"))
+    names = F.coalesce(F.split(path, UNIT_SEPARATOR), F.array().cast("array<string>"))
+    before = F.lag("names").over(Window.partitionBy("period_name", "party_id").orderBy("names"))
+    same = F.zip_with(before, F.col("names"), lambda a, b: a.eqNullSafe(b))
+    # Levels in which the person is counted already: none, or level 0 and the units in common.
+    somebody = people.withColumn("names", names).withColumn(
+        "counted", F.coalesce(F.array_position(same, False), F.lit(0)).cast("int")).drop("names")
+    paths = somebody.unionByName(nobody).groupBy("period_name", path, "counted").agg(
+        F.sum("hc").alias("hc"), F.count("party_id").alias("people"))
     names = F.split(path, UNIT_SEPARATOR)
     units = F.transform(names, lambda name, i: F.struct(
         (i + 1).alias("level"), F.array_join(F.slice(names, F.lit(1), i + 1), UNIT_SEPARATOR).alias("unit_path"),
@@ -111,10 +126,10 @@ def headcount_rollup(stored: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("unit_path"),
                              F.lit(None).cast("string").alias("unit_name")))
     return (
-        people.withColumn("unit", F.explode(F.when(path.isNull(), whole).otherwise(F.concat(whole, units))))
+        paths.withColumn("unit", F.explode(F.when(path.isNull(), whole).otherwise(F.concat(whole, units))))
         .groupBy("period_name", "unit.level", "unit.unit_path", "unit.unit_name")
         .agg(F.coalesce(F.sum("hc"), F.lit(0)).cast(SUM_HEAD).alias("headcount"),
-             F.countDistinct("party_id").alias("people"))
+             F.coalesce(F.sum(F.when(F.col("unit.level") >= F.col("counted"), F.col("people"))), F.lit(0)).alias("people"))
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffline import config, jobs
 from staffline.plans import headcount as hc
-from staffline.plans import models
+from staffline.plans import models, workforce
 from staffline.plans.compensation import Statement
 from staffline.sources.tables import hr_tables
 
@@ -87,3 +88,15 @@ def test_reviews_and_assignments_are_not_broadcast(spark, data_root):
     frame = models.risk_training_frame(t.headcount_rows, t.salary_months, t.salary_reviews, t.assignment_versions)
     joins = [line for line in plan_text(frame).splitlines() if "BroadcastHashJoin" in line]
     assert not [line for line in joins if "review_start_date" in line or "effective_start_date" in line]
+
+
+def test_rollup_counts_people_before_it_unfolds_paths(spark):
+    rows = [("2024-01", 1, "A / B / C", 1), ("2024-01", 1, "A / B / D", 1), ("2024-01", 1, "A! / B", 1), ("2024-01", 1, "A", 1),
+            ("2024-01", 1, None, 1), ("2024-01", 2, "A / B / D", 1), ("2024-01", None, "A / B", 2)]
+    stored = spark.createDataFrame(rows, "period_name string, party_id long, department_concat_hier string, hc int").select(
+        "*", F.col("hc").cast("decimal(9,4)").alias("actual_headcount"), F.lit("факт").alias("data_type"))
+    units = workforce.headcount_rollup(stored)
+    assert {r.unit_path: (int(r.headcount), r.people) for r in units.collect()} == {
+        None: (8, 2), "A": (6, 2), "A / B": (5, 2), "A / B / C": (1, 1), "A / B / D": (2, 2), "A!": (1, 1), "A! / B": (1, 1)}
+    unfolded = [line for line in plan_text(units).splitlines() if "Generate explode" in line]
+    assert unfolded and not [line for line in unfolded if "party_id" in line]
