@@ -42,7 +42,7 @@ def stream_headcount_movement(spark: SparkSession, source: str, root: str, ledge
             before = [r.prev_period_name for r in calendar.where(F.col("period_name").isin(recompute)).collect()]
             needed = sorted(set(recompute) | {p for p in before if p})
             m = Movement(store.stored_rows(needed), ledger_periods, position_statuses, loaded, wanted)
-            store.write_movement(m.movement(), recompute, written=m.periods_with_rows())
+            store.write_movement(m.movement(by_month=True), recompute, written=m.periods_with_rows())
 
     reader = spark.readStream.schema(HEADCOUNT_ROWS)
     if file_glob:
