@@ -78,6 +78,16 @@ def test_whole_snapshot_rows_stay_out_of_the_months_join(spark, data_root):
     assert set(m._diff.schema["cur"].dataType.names) == set(hc.KIND_COLUMNS)
 
 
+def test_whole_rows_get_their_causes_where_they_lie(spark, data_root):
+    m = jobs._movement(spark, os.path.join(data_root, "sf0.001"))
+    with hc._co_partition_on_subset(spark):
+        lines = plan_text(m.movement(by_month=True)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "full_name" in line)
+    join = next(i for i in range(scan, 0, -1) if "ShuffledHashJoin" in lines[i])
+    assert "Bucketed: true" in lines[scan]
+    assert not [line for line in lines[join:scan] if "Exchange" in line or "Sort " in line]
+
+
 @pytest.mark.parametrize("report", [jobs.payroll_bridge, jobs.payroll_by_department, jobs.headcount_rollup])
 def test_many_sums_are_dealt_to_all_tasks(spark, data_root, report):
     assert "REPARTITION_BY_NUM" in plan_text(report(spark, os.path.join(data_root, "sf0.001")))
