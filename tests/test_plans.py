@@ -88,6 +88,11 @@ def test_whole_rows_get_their_causes_where_they_lie(spark, data_root):
     assert not [line for line in lines[join:scan] if "Exchange" in line or "Sort " in line]
 
 
+def test_reversal_rows_shuffle_no_whole_rows_for_callers(spark, data_root):
+    text = plan_text(jobs.reversal_rows(spark, os.path.join(data_root, "sf0.001")).where("full_name is not null"))
+    assert "FileScan" in text and "Exchange" not in text
+
+
 @pytest.mark.parametrize("report", [jobs.payroll_bridge, jobs.payroll_by_department, jobs.headcount_rollup])
 def test_many_sums_are_dealt_to_all_tasks(spark, data_root, report):
     assert "REPARTITION_BY_NUM" in plan_text(report(spark, os.path.join(data_root, "sf0.001")))
