@@ -88,8 +88,13 @@ def _earliest(table: pa.Table) -> pa.Table:
 def _sources(windows: _Windows, table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Windows that also start earlier, and the document of an earlier start."""
     ids, hashes = S.ids_of(table), windows.hashes()
-    _, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-    earlier = first[back]
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(order)]
+    del ranked
+    earlier = np.empty_like(order)
+    earlier[order] = np.repeat(order[new], np.diff(np.append(np.flatnonzero(new), len(order))))
+    del order, new
     copied = earlier < np.arange(len(hashes))
     source = ids[windows.document(earlier)] if len(hashes) else np.zeros(0, np.int64)
     keys, _ = S.unpack(answers, "keys", np.uint64)

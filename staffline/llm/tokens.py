@@ -20,6 +20,7 @@ WHITE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALNUM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 PIECE_BYTES = 1 << 18
+PIECE_RUNS = 1 << 16
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 1 << 64, 256, np.uint64)
@@ -92,10 +93,18 @@ def rolling(prefix: np.ndarray, length: int) -> np.ndarray:
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every ``length`` consecutive values; one for each start."""
-    prefix = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=prefix[1:])
-    return rolling(prefix, length)
+    """Hash of every ``length`` consecutive values; one for each start.
+
+    A hash doesn't depend on where its run lies, so they are made piece by piece: work
+    arrays and the powers kept for the next call stay small however long the texts are.
+    """
+    out = np.empty(max(0, len(values) - length + 1), np.uint64)
+    for at in range(0, len(out), PIECE_RUNS):
+        part = values[at : at + PIECE_RUNS + length - 1]
+        prefix = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers(_BASE, len(part)), out=prefix[1:])
+        out[at : at + PIECE_RUNS] = rolling(prefix, length)
+    return out
 
 
 class Words:

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staffline.llm import bpe, chat, components, contamination, fingerprints, jaccard, language, recurrent, repeats, shards, suffixes, urls
+from staffline.llm import bpe, chat, components, contamination, fingerprints, jaccard, language, recurrent, repeats, shards, suffixes, tokens, urls
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -322,3 +323,14 @@ def test_common_shingles_are_stored_before_keys_are_sent(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "x y z")], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()} == {1: 1, 2: 1, 3: 3}
     assert "cells" in stored[0]
+
+
+def test_hashing_long_texts_takes_little_more_than_the_hashes():
+    values = np.arange(3 << 20, dtype=np.uint64)
+    tracemalloc.start()
+    found = tokens.run_hashes(values, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < found.nbytes + (8 << 20)
+    for at in (0, tokens.PIECE_RUNS - 1, tokens.PIECE_RUNS, len(found) - 1):
+        assert found[at] == tokens.run_hashes(values[at : at + 20], 20)[0]
