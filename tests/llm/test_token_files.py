@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from staffline.llm import bpe, token_files
@@ -46,3 +47,26 @@ def test_grammars_give_back_any_part():
         # Every rule is the sum of its two symbols.
         size = np.append(np.ones(10, np.int64), found.lengths)
         assert (size[found.left] + size[found.right] == found.lengths).all()
+
+
+def test_words_known_from_earlier_texts_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 60)
+    path, draw = token_files.default_tokenizer(), random.Random(3)
+    coder = token_files.word_coder(path, token_files.END)
+    assert token_files.word_coder(path, token_files.END) is coder
+    encoded: list[bytes] = []
+    encode = coder._encode
+    monkeypatch.setattr(coder, "_encode", lambda words, small: encoded.extend(words) or encode(words, small))
+    common = ["über", "the", "naïve", "ÿß", "Ÿ", "a÷b", "слово", "re.&&&", "e\u0301a"]
+    for _ in range(30):
+        texts = [" ".join([*common, *("".join(draw.choices("abcéöX", k=5)) for _ in range(8))]) for _ in range(3)]
+        ids, ends = coder.encode(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [[*bpe.tokenizer(path).encode(t, add_special_tokens=False).ids, token_files.END] for t in texts]
+    # Rare words are forgotten now and then, common ones stay.
+    assert len(coder.known) < 100 and all(encoded.count(w.encode()) <= 1 for w in common)
+
+
+def test_grammars_end_where_symbols_do():
+    ids = np.random.default_rng(4).integers(0, 9, 5000)
+    found, _ = token_files.compress(ids, np.array([len(ids)]), token_files.NO_SYMBOL - 5, least=2)
+    assert len(found.left) == 5 and (found.expand() == ids).all()
